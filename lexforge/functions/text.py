@@ -193,6 +193,15 @@ def add_special_tokens(c: Column | str) -> Column:
     return join_tokens(wrap_markers(split_tokens(collapse_whitespace(c))))
 
 
+def token_rows(df, tokens: Column, *keep: str, alias: str = "token"):
+    """One row per token of ``tokens`` (an array column), keeping ``keep``.
+
+    Uses ``explode_outer`` and drops its NULL rows afterwards: a plain
+    ``explode`` lets the optimizer infer a non-empty-array filter and push it
+    below the projection, which evaluates the whole cleaning chain twice."""
+    return df.select(*keep, F.explode_outer(tokens).alias(alias)).where(F.col(alias).isNotNull())
+
+
 def content_tokens(text: Column | str) -> Column:
     """Tokens of cleaned text split at spaces, without <start> and <end>."""
     return F.filter(split_tokens(text), lambda t: ~t.isin(START_TOKEN, END_TOKEN))

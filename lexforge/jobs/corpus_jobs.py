@@ -76,7 +76,7 @@ def top_train_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     """The k most common train tokens after character-level cleaning only."""
     raw = raw_records(spark, data_dir)
     train = raw.where(split_of(F.col("text")) == "train")
-    counts = (train.select(F.explode(T.split_tokens(T.base_clean(F.col("text")))).alias("token"))
+    counts = (T.token_rows(train, T.split_tokens(T.base_clean(F.col("text"))))
               .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
     top = counts.orderBy(F.desc("n"), F.asc("token")).limit(k)
     w = Window.orderBy(F.desc("n"), F.asc("token"))
@@ -89,8 +89,8 @@ def frequent_words_by_lang(spark: SparkSession, data_dir: str, k: int = 10) -> D
     raw = C.with_split(raw_records(spark, data_dir), settings)
     base = C.CleanState(settings=settings, stop_words=C.stop_word_lists(_stop_words(spark, data_dir)))
     staged = raw.where(F.col("split") == "train").withColumn("_lang", T.normalize_lang("lang"))
-    toks = staged.select(F.col("_lang").alias("lang"),
-                         F.explode(C.tokens_before_frequent(F.col("text"), F.col("_lang"), base)).alias("token"))
+    toks = T.token_rows(staged.withColumn("lang", F.col("_lang")),
+                        C.tokens_before_frequent(F.col("text"), F.col("_lang"), base), "lang")
     counts = toks.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["lang"], [F.desc("n"), F.asc("token")], k, tie_key="token")
     return top.select("lang", F.col("rank").cast("int").alias("rank"), "token", "n")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexforge.functions.text import is_subsequence
+from lexforge.functions.text import is_subsequence, token_rows
 from lexforge.operators.common import collect_bounded
 
 # Probes compiled into one projection; larger probe tables take several scans.
@@ -33,7 +33,7 @@ def probe_match_counts(records: DataFrame, probes: DataFrame, *, text: str = "te
         chunk = rows[start:start + PROBES_PER_PASS]
         flags = F.array(*[F.when(is_subsequence(F.col(text), r["pattern"]), F.lit(r["probe_id"]))
                           for r in chunk if r["pattern"] is not None])
-        part = (base.select(key, F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("probe_id")))
+        part = token_rows(base, F.filter(flags, lambda x: x.isNotNull()), key, alias="probe_id")
         hits = part if hits is None else hits.unionByName(part)
     probe_df = spark.createDataFrame([(r["probe_id"], r["pattern"]) for r in rows], "probe_id bigint, pattern string")
     if hits is None:

@@ -2,6 +2,9 @@
 volume, approximate sizes and batch padding.
 
 All are aggregations with map-side partial aggregation; none collects rows.
+Rows with NULL text are left out inside the aggregates rather than by a filter
+on the cleaned text: such a filter would be pushed below the cleaning
+projection and make Spark evaluate the whole cleaning chain twice.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexforge.config import UNK_ID
-from lexforge.functions.text import content_tokens, normalize_lang, split_tokens
+from lexforge.functions.text import content_tokens, normalize_lang, split_tokens, token_rows
 from lexforge.operators.sketches import heavy_hitters
 from lexforge.operators.vocab import Vocabulary, decode, encode
 
@@ -22,12 +25,15 @@ def _with_lengths(cleaned: DataFrame) -> DataFrame:
 def vocabulary_coverage(cleaned: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(split, lang, tokens, unknown, unknown_share) over cleaned rows."""
     ids = encode(F.array_join(content_tokens("text"), " "), vocab)
-    per_row = cleaned.where(F.col("text").isNotNull()).select(
-        "split", normalize_lang("lang").alias("lang"),
+    per_row = cleaned.select(
+        "split", normalize_lang("lang").alias("lang"), F.col("text").isNotNull().alias("_has"),
         F.size(content_tokens("text")).alias("_n"), ids.alias("_ids"))
     per_row = per_row.withColumn("_unk", F.size(F.filter("_ids", lambda i: i == UNK_ID)))
-    agg = per_row.groupBy("split", "lang").agg(F.sum("_n").cast("long").alias("tokens"),
-                                               F.sum("_unk").cast("long").alias("unknown"))
+    agg = (per_row.groupBy("split", "lang")
+           .agg(F.sum(F.when(F.col("_has"), F.col("_n"))).cast("long").alias("tokens"),
+                F.sum(F.when(F.col("_has"), F.col("_unk"))).cast("long").alias("unknown"),
+                F.count(F.when(F.col("_has"), 1)).alias("_rows"))
+           .where(F.col("_rows") > 0).drop("_rows"))
     return agg.withColumn("unknown_share",
                           F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens")))
 
@@ -47,8 +53,9 @@ def sequence_length_profile(cleaned: DataFrame, limit: int = 150) -> DataFrame:
 
 def split_leakage(cleaned: DataFrame) -> DataFrame:
     """Cleaned texts found in more than one split, with row counts per split."""
-    counts = (cleaned.where(F.col("text").isNotNull()).groupBy("text").agg(
-        *[F.count(F.when(F.col("split") == s, 1)).alias(f"{s}_rows") for s in ("train", "val", "test")]))
+    has = F.col("text").isNotNull()
+    counts = cleaned.groupBy("text").agg(
+        *[F.count(F.when(has & (F.col("split") == s), 1)).alias(f"{s}_rows") for s in ("train", "val", "test")])
     positive = sum((F.col(f"{s}_rows") > 0).cast("int") for s in ("train", "val", "test"))
     return counts.where(positive >= 2)
 
@@ -57,8 +64,8 @@ def source_token_counts(raw: DataFrame, cleaned: DataFrame, sources: DataFrame)
     """Per source: records, distinct doc keys and cleaned train tokens."""
     per_source = raw.groupBy("source_id").agg(F.count(F.lit(1)).alias("records"),
                                               F.countDistinct("doc_key").alias("distinct_docs"))
-    tokens = (cleaned.where((F.col("split") == "train") & F.col("text").isNotNull())
-              .groupBy("source_id").agg(F.sum(F.size(content_tokens("text"))).cast("long").alias("train_tokens")))
+    train_size = F.when((F.col("split") == "train") & F.col("text").isNotNull(), F.size(content_tokens("text")))
+    tokens = cleaned.groupBy("source_id").agg(F.sum(train_size).cast("long").alias("train_tokens"))
     return (sources.select("source_id", "source_name", "kind")
             .join(per_source, "source_id", "left").join(tokens, "source_id", "left")
             .select("source_id", "source_name", "kind",
@@ -69,7 +76,7 @@ def source_token_counts(raw: DataFrame, cleaned: DataFrame, sources: DataFrame)
 
 def approx_vocabulary_size(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(split, distinct_tokens estimate, exact tokens) via HyperLogLog++."""
-    toks = cleaned.where(F.col("text").isNotNull()).select("split", F.explode(content_tokens("text")).alias("token"))
+    toks = token_rows(cleaned, content_tokens("text"), "split")
     return toks.groupBy("split").agg(
         F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"),
         F.count(F.lit(1)).alias("tokens"))
@@ -77,7 +84,7 @@ def approx_vocabulary_size(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_top_words(train: DataFrame, k: int = 20, capacity: int = 2_000) -> DataFrame:
     """(token, n_est) for the k most frequent train tokens, one bounded pass."""
-    toks = train.where(F.col("text").isNotNull()).select(F.explode(content_tokens("text")).alias("token"))
+    toks = token_rows(train, content_tokens("text"))
     est = heavy_hitters(toks, "token", capacity=capacity)
     return (est.orderBy(F.desc("n_est"), F.asc("token")).limit(k)
             .select("token", F.col("n_est").cast("double").alias("n_est")))
@@ -86,7 +93,9 @@ def approx_top_words(train: DataFrame, k: int = 20, capacity: int = 2_000) -> Da
 def approx_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """(split, q50, q90, q99) of cleaned sequence lengths with markers."""
     q = F.percentile_approx("_len", [0.5, 0.9, 0.99], accuracy)
-    return (_with_lengths(cleaned.where(F.col("text").isNotNull())).groupBy("split").agg(q.alias("_q"))
+    return (_with_lengths(cleaned).groupBy("split")
+            .agg(q.alias("_q"), F.count(F.when(F.col("text").isNotNull(), 1)).alias("_rows"))
+            .where(F.col("_rows") > 0)
             .select("split", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("q50", "q90", "q99"))]))
 
 
@@ -104,16 +113,16 @@ def batch_summary(train_sequences: DataFrame, length: int = 150) -> DataFrame:
 def detokenize_roundtrip_check(cleaned: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Per split: rows, rows with only known tokens, and known rows whose
     decoded ids equal the cleaned text without markers."""
-    rows = cleaned.where(F.col("text").isNotNull())
     ids = encode(F.col("text"), vocab)
     plain = F.array_join(content_tokens("text"), " ")
-    staged = rows.select("split", ids.alias("_ids"), plain.alias("_plain"))
-    known = F.size(F.filter("_ids", lambda i: i == UNK_ID)) == 0
+    staged = cleaned.select("split", F.col("text").isNotNull().alias("_has"), ids.alias("_ids"), plain.alias("_plain"))
+    known = F.col("_has") & (F.size(F.filter("_ids", lambda i: i == UNK_ID)) == 0)
     same = decode(F.col("_ids"), vocab) == F.col("_plain")
-    return staged.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
+    return (staged.groupBy("split").agg(
+        F.count(F.when(F.col("_has"), 1)).alias("rows"),
         F.count(F.when(known, 1)).alias("known_rows"),
         F.count(F.when(known & same, 1)).alias("roundtrip_equal"))
+        .where(F.col("rows") > 0))
 
 
 def pair_length_profile(pairs: DataFrame, input_limit: int = 150, target_limit: int = 50) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
-from lexforge.functions.text import normalize_lang, trim_white_space
+from lexforge.functions.text import normalize_lang, token_rows, trim_white_space
 from lexforge.operators.common import MAX_SMALL_TABLE_ROWS, collect_bounded
 from lexforge.session import ensure_importable
 
@@ -49,23 +49,19 @@ def word_lists(normalized: DataFrame, limit: int = MAX_SMALL_TABLE_ROWS) -> dict
     return {k: tuple(sorted(v)) for k, v in sorted(out.items())}
 
 
-def _member_of_lang_list(t: Column, lang: Column, lists: Mapping[str, tuple[str, ...]]) -> Column:
-    cond = None
-    for code, words in lists.items():
-        if not words:
-            continue
-        test = t.isin(*words)
-        cond = F.when(lang == code, test) if cond is None else cond.when(lang == code, test)
-    return F.lit(False) if cond is None else cond.otherwise(F.lit(False))
-
-
 def remove_stop_words(tokens: Column, lang: Column, lists: Mapping[str, tuple[str, ...]]) -> Column:
     """Drop tokens listed for the row's language; an unknown language drops nothing.
 
-    ``lang`` must already be normalized (see ``normalize_lang``)."""
-    if not any(lists.values()):
-        return tokens
-    return F.filter(tokens, lambda t: ~_member_of_lang_list(t, lang, lists))
+    ``lang`` must already be normalized (see ``normalize_lang``).  The language
+    is matched once per row, and each branch filters with a literal word set,
+    so the per-token work is one hash-set lookup."""
+    out = None
+    for code, words in lists.items():
+        if not words:
+            continue
+        kept = remove_words(tokens, words)
+        out = F.when(lang == code, kept) if out is None else out.when(lang == code, kept)
+    return tokens if out is None else out.otherwise(tokens)
 
 
 # ------------------------------------------------------------ frequent words
@@ -77,7 +73,7 @@ def fit_frequent_words(df: DataFrame, tokens: str, k: int) -> list[tuple[str, in
     if k <= 0:
         return []
     top = (
-        df.select(F.explode(tokens).alias("token"))
+        token_rows(df, F.col(tokens))
         .groupBy("token").agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), F.asc("token"))
         .limit(k)
