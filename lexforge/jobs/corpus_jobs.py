@@ -25,7 +25,77 @@ from lexforge.plans import tokenizing as TK
 from lexforge.session import fresh_dir, stable_dir, table
 from lexforge.sources import splits as split_store
 from lexforge.sources import vocab_files as VF
+from lexforge.functions.hashing import unit_hash_sql
 from lexforge.jobs.text_jobs import raw_records
+from lexforge.operators.split import split_of_sql
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result plain SQL can state exactly.
+_TRIM_WS = r"regexp_replace({0}, '^[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+|[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+$', '', 'g')"
+_LABELLED_CTE = f"""
+labelled AS (
+    SELECT rec_id, {split_of_sql('text')} AS split,
+           nullif(lower({_TRIM_WS.format('label')}), '') AS label
+    FROM raw_records),
+classes AS (
+    SELECT label, (row_number() OVER (ORDER BY label) - 1)::INTEGER AS label_id
+    FROM (SELECT DISTINCT label FROM labelled WHERE split = 'train' AND label IS NOT NULL)),
+encoded AS (
+    SELECT l.rec_id, l.split, l.label, c.label_id FROM labelled l LEFT JOIN classes c USING (label))"""
+
+LABEL_IDS_SQL = f"""
+WITH {_LABELLED_CTE}
+SELECT rec_id, split, label, label_id FROM encoded
+"""
+
+ONE_HOT_LABELS_SQL = f"""
+WITH {_LABELLED_CTE}
+SELECT rec_id, split, label_id,
+       list_transform(range((SELECT count(*) FROM classes)),
+                      lambda i: CASE WHEN label_id = i THEN 1 ELSE 0 END)::INTEGER[] AS one_hot
+FROM encoded
+"""
+
+SPLIT_LABEL_SHARES_SQL = f"""
+WITH {_LABELLED_CTE}
+SELECT split, label, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM labelled GROUP BY split, label
+"""
+
+_RANKED_TRAIN_CTE = f"""
+ranked AS (
+    SELECT rec_id, label_id,
+           row_number() OVER (PARTITION BY label_id
+                              ORDER BY {unit_hash_sql('balance', 'rec_id')}, rec_id) - 1 AS pos
+    FROM encoded WHERE split = 'train' AND label_id IS NOT NULL),
+sizes AS (SELECT label_id, count(*) AS n FROM ranked GROUP BY label_id)"""
+
+UNDERSAMPLED_CLASSES_SQL = f"""
+WITH {_LABELLED_CTE}, {_RANKED_TRAIN_CTE}
+SELECT rec_id, label_id FROM ranked WHERE pos < (SELECT min(n) FROM sizes)
+"""
+
+OVERSAMPLED_CLASSES_SQL = f"""
+WITH {_LABELLED_CTE}, {_RANKED_TRAIN_CTE},
+reps AS (
+    SELECT r.rec_id, r.label_id,
+           (SELECT max(n) FROM sizes) // s.n
+           + CASE WHEN r.pos < (SELECT max(n) FROM sizes) % s.n THEN 1 ELSE 0 END AS k
+    FROM ranked r JOIN sizes s USING (label_id))
+SELECT rec_id, label_id, unnest(range(k))::INTEGER AS copy_idx FROM reps
+"""
+
+SHUFFLED_POSITIONS_SQL = f"""
+SELECT rec_id, row_number() OVER (ORDER BY {unit_hash_sql('shuffle', 'rec_id')}, rec_id) - 1 AS position
+FROM raw_records
+"""
+
+SHUFFLED_BATCHES_SQL = f"""
+SELECT rec_id, position, position // 32 AS batch_id, (position % 32)::INTEGER AS batch_pos
+FROM ({SHUFFLED_POSITIONS_SQL})
+"""
 
 
 def _stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,41 @@ from lexforge.sources import objects as O
 from lexforge.jobs.corpus_jobs import _ensure_corpus
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result plain SQL can state exactly.
+_COUNTED_CTE = """
+counted AS (
+    SELECT DISTINCT ON (req_id) req_id, ts, received_at
+    FROM api_requests WHERE path <> '/metrics')"""
+
+WINDOW_REQUEST_COUNTS_SQL = f"""
+WITH {_COUNTED_CTE},
+windows AS (
+    SELECT floor(epoch_us(ts) / 15000000)::BIGINT AS w, count(*) AS requests
+    FROM counted GROUP BY 1)
+SELECT make_timestamp(w * 15000000) AS window_start, make_timestamp((w + 1) * 15000000) AS window_end,
+       requests, (sum(requests) OVER (ORDER BY w))::BIGINT AS running_total
+FROM windows
+"""
+
+DAILY_ARRIVAL_LAG_SQL = f"""
+WITH {_COUNTED_CTE}
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 15) AS late_requests,
+       max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_lag_seconds
+FROM counted GROUP BY 1
+"""
+
+PREFIX_VOLUMES_SQL = """
+SELECT bucket,
+       CASE WHEN strpos(object_name, '/') > 0 THEN substr(object_name, 1, strpos(object_name, '/')) ELSE '' END
+           AS prefix,
+       count(*) AS objects, count(*) FILTER (WHERE octet_length(content) = 0) AS empty_objects,
+       sum(octet_length(content))::BIGINT AS bytes
+FROM stored_objects GROUP BY 1, 2
+"""
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "api_requests")
 

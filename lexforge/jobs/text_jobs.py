@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexforge.functions import text as T
 from lexforge.operators.probes import probe_match_counts as count_probe_matches
-from lexforge.operators.split import split_of
+from lexforge.operators.split import split_of, split_of_sql
 from lexforge.operators.words import (CONTENT_TAGS, keep_tagged, map_word_forms as lemmatize,
                                       pos_tags, remove_stop_words as drop_stop_words, tag_lexicon,
                                       word_form_table)
@@ -21,6 +21,68 @@ from lexforge.session import table
 from lexforge.sources.raw import read_raw as read_raw_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs below
+# whose result plain SQL can state exactly.
+_WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+RECORD_SPLITS_SQL = f"""
+SELECT rec_id, doc_key, {split_of_sql('text')} AS split
+FROM raw_records
+"""
+
+PAIR_SPLITS_SQL = f"""
+SELECT pair_id, group_id, {split_of_sql('group_id')} AS split
+FROM text_pairs
+"""
+
+COLLAPSED_WHITESPACE_SQL = f"""
+SELECT rec_id, trim(regexp_replace(text, '{_WS_CLASS}+', ' ', 'g'), ' ') AS text
+FROM raw_records
+"""
+
+PUNCTUATION_AS_SPACES_SQL = r"""
+SELECT rec_id, regexp_replace(text, '[\p{P}\p{S}]', ' ', 'g') AS text
+FROM raw_records
+"""
+
+DIGIT_RUNS_AS_SPACES_SQL = r"""
+SELECT rec_id, regexp_replace(text, '\p{Nd}+', ' ', 'g') AS text
+FROM raw_records
+"""
+
+MARKED_TEXT_SQL = f"""
+SELECT rec_id,
+       CASE WHEN text IS NULL THEN NULL ELSE array_to_string(
+           ['<start>'] || list_filter(
+               string_split(trim(regexp_replace(text, '{_WS_CLASS}+', ' ', 'g'), ' '), ' '),
+               lambda t: t <> '' AND t NOT IN ('<pad>', '<unk>', '<start>', '<end>'))
+           || ['<end>'], ' ') END AS text
+FROM raw_records
+"""
+
+
+def like_subsequence_sql(pattern_sql: str) -> str:
+    """A DuckDB LIKE pattern matching ``pattern_sql`` as a subsequence."""
+    escaped = (f"list_transform(string_split({pattern_sql}, ''), "
+               f"lambda c: CASE WHEN c IN ('%', '_', '\\') THEN '\\' || c ELSE c END)")
+    return f"('%' || array_to_string({escaped}, '%') || '%')"
+
+
+SUBSEQUENCE_AXC_SQL = f"""
+SELECT rec_id, doc_key
+FROM raw_records
+WHERE text LIKE {like_subsequence_sql("'axc'")} ESCAPE '\\'
+"""
+
+PROBE_MATCH_COUNTS_SQL = f"""
+SELECT p.probe_id, p.pattern, count(DISTINCT r.rec_id) AS matched_records
+FROM probe_patterns p
+LEFT JOIN raw_records r
+  ON r.text IS NOT NULL AND r.text LIKE {like_subsequence_sql('p.pattern')} ESCAPE '\\'
+GROUP BY p.probe_id, p.pattern
+"""
+
+
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw corpus read with its declared schema."""
     return read_raw_table(spark, f"{data_dir.rstrip('/')}/raw_records.parquet").data

@@ -14,15 +14,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexforge.sources.files import filesystem
 from lexforge.sources.raw import CORRUPT, CSV_NULL_SENTINEL
 
 RECORD_COLUMNS = ("rec_id", "doc_key", "lang", "text", "label")
 JSONL_COLUMNS = ("object_name", "line_no", *RECORD_COLUMNS)
-CSV_SCHEMA = StructType.fromDDL(
-    f"rec_id bigint, doc_key string, lang string, text string, label string, {CORRUPT} string")
+CSV_SCHEMA = StructType([StructField("rec_id", LongType())]
+                        + [StructField(c, StringType()) for c in ("doc_key", "lang", "text", "label", CORRUPT)])
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 

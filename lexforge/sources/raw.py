@@ -11,14 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StringType, StructType
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from lexforge.session import ensure_importable
 
 # The declared columns of a raw corpus record.
-RAW_SCHEMA = StructType.fromDDL(
-    "rec_id bigint, doc_key string, source_id bigint, lang string, text string, label string, "
-    "tags array<string>, created_at timestamp, ingested_at timestamp")
+RAW_SCHEMA = StructType([
+    StructField("rec_id", LongType()), StructField("doc_key", StringType()),
+    StructField("source_id", LongType()), StructField("lang", StringType()),
+    StructField("text", StringType()), StructField("label", StringType()),
+    StructField("tags", ArrayType(StringType())), StructField("created_at", TimestampType()),
+    StructField("ingested_at", TimestampType()),
+])
 CORRUPT = "_corrupt_record"
 # CSV needs a NULL marker that never occurs in data so that a quoted empty
 # field reads as '' while an unquoted empty field reads as NULL.

@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from lexforge.operators.requests import METRICS_PATH, WINDOW
 
-LOG_SCHEMA = StructType.fromDDL(
-    "req_id bigint, ts timestamp, received_at timestamp, client_id bigint, method string, path string, "
-    "status int, latency_ms double")
+LOG_SCHEMA = ("req_id bigint, ts timestamp, received_at timestamp, client_id bigint, method string, "
+              "path string, status int, latency_ms double")
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
