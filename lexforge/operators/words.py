@@ -163,7 +163,8 @@ def keep_tagged(tokens: Column, tags: Column, keep) -> Column:
     keep = tuple(keep)
     if not keep:
         return F.filter(tokens, lambda t: F.lit(False))
-    return F.filter(tokens, lambda t, i: F.element_at(tags, i + 1).isin(*keep))
+    pairs = F.arrays_zip(tokens.alias("token"), tags.alias("tag"))
+    return F.transform(F.filter(pairs, lambda p: p["tag"].isin(*keep)), lambda p: p["token"])
 
 
 def map_word_forms(tokens: Column, lang: Column, forms: dict[str, dict[str, str]],

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexforge.sources.files import filesystem
-from lexforge.sources.raw import CORRUPT, CSV_NULL_SENTINEL
+from lexforge.sources.raw import CORRUPT, CSV_NULL_SENTINEL, split_rejected
 
 RECORD_COLUMNS = ("rec_id", "doc_key", "lang", "text", "label")
 JSONL_COLUMNS = ("object_name", "line_no", *RECORD_COLUMNS)
@@ -106,6 +106,6 @@ def read_csv_exports(spark: SparkSession, root: str, bucket: str = "corpus-raw")
              .option("pathGlobFilter", "*.csv").csv(prefix))
     named = frame.select(object_name_of(F.col("_metadata.file_path"), prefix).alias("object_name"),
                          *RECORD_COLUMNS, CORRUPT)
-    records = named.where(F.col(CORRUPT).isNull()).select("object_name", *RECORD_COLUMNS)
-    quarantine = named.where(F.col(CORRUPT).isNotNull()).select("object_name", F.col(CORRUPT).alias("raw"))
-    return Ingested(records, quarantine)
+    parsed = split_rejected(named, ["object_name", *RECORD_COLUMNS])
+    return Ingested(parsed.data.select("object_name", *RECORD_COLUMNS),
+                    parsed.rejected.select("object_name", "raw"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from lexforge.session import ensure_importable
+from lexforge.session import ensure_importable, shared_root
 
 # The declared columns of a raw corpus record.
 RAW_SCHEMA = StructType([
@@ -55,7 +55,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: Struc
     """Read ``path`` in format ``fmt`` (parquet, csv, json or text) with ``schema``.
 
     Columns missing from the files read as NULL.  For CSV and JSON a row that
-    breaks the schema goes to ``rejected`` as (raw,).  Parquet files carry
+    breaks the schema goes to ``rejected`` with its raw text in ``raw``.  Parquet files carry
     their own types, so a type clash there fails the read instead."""
     ensure_importable(spark)
     fmt = fmt.lower()
@@ -78,9 +78,17 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: Struc
         frame = reader.options(**options).json(path)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
-    # The corrupt-record column may only be selected after the scan is cached
-    # or, as here, alongside other columns in one projection.
-    frame = frame.select("*")
-    good = frame.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = frame.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw"))
+    return split_rejected(frame, schema.fieldNames())
+
+
+def split_rejected(frame: DataFrame, columns) -> RawRead:
+    """Good rows and rows with a corrupt-record text, from one parse.
+
+    The parsed frame is checkpointed to the session's shared checkpoint folder
+    first: the text is parsed once for both outputs, and Spark allows queries
+    on the corrupt-record column only over materialized results."""
+    shared_root(frame.sparkSession)
+    parsed = frame.checkpoint(eager=True)
+    good = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw"), *columns)
     return RawRead(good, bad)
