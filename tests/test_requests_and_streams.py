@@ -66,3 +66,41 @@ def test_streaming_counts_equal_batch_after_restart(spark, sf001, tmp_path):
     counted = _log_pandas(sf001)
     assert total.total == len(counted)
     assert total.last_ts == counted["ts"].max().to_pydatetime()
+
+
+def test_streamed_cleaning_equals_batch_after_restart(spark, sf0001, tmp_path):
+    from lexforge.plans.cleaning import clean_corpus
+    from lexforge.sources.raw import read_raw
+    from lexforge.streaming import records as SR
+
+    raw = read_raw(spark, f"{sf0001}/raw_records.parquet").data
+    stop = spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    state_dir = str(tmp_path / "state")
+    batch = clean_corpus(raw, stop, state_dir)
+    ordered = raw.withColumn("_o", F.unix_micros("ingested_at"))
+    cut = ordered.approxQuantile("_o", [0.5], 0.0)[0]
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (ordered.where(F.col("_o") < cut), ordered.where(F.col("_o") >= cut)):
+        part.drop("_o").coalesce(1).write.mode("append").parquet(src)
+        SR.start_clean_records(spark, src, state_dir, out, ckpt).awaitTermination()
+    # a third start with nothing new must not repeat rows
+    SR.start_clean_records(spark, src, state_dir, out, ckpt).awaitTermination()
+    assert rows_of(SR.read_clean_records(spark, out)) == rows_of(batch)
+
+
+def test_streamed_objects_equal_batch_ingest(spark, sf001, tmp_path):
+    from lexforge.sources import ingest as I
+    from lexforge.sources import objects as O
+    from lexforge.streaming import records as SR
+
+    objects = spark.read.parquet(f"{sf001}/stored_objects.parquet")
+    ordered = objects.withColumn("_o", F.unix_micros("modified_at"))
+    cut = ordered.approxQuantile("_o", [0.5], 0.0)[0]
+    root, out, ckpt = str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (ordered.where(F.col("_o") < cut), ordered.where(F.col("_o") >= cut)):
+        O.upload_objects(part.drop("_o"), root)
+        SR.start_object_records(spark, root, out, ckpt).awaitTermination()
+    records, quarantine = SR.read_object_records(spark, out)
+    batch = I.read_jsonl_objects(spark, root)
+    assert rows_of(records) == rows_of(batch.records)
+    assert rows_of(quarantine) == rows_of(batch.quarantine)
