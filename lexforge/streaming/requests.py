@@ -77,11 +77,29 @@ def read_request_total(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.orderBy(F.desc("batch_id")).limit(1).select(F.col("total").cast("long").alias("total"), "last_ts")
 
 
-def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the watermark dropped in the query's recent progress reports."""
-    total = 0
+def late_rows_by_batch(query: StreamingQuery) -> list[tuple[int, int]]:
+    """(batch id, rows dropped by the watermark) from the query's progress
+    reports."""
+    out = []
     for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
+        ops = p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators
+        batch = p.get("batchId") if isinstance(p, dict) else p.batchId
+        dropped = 0
+        for op in ops:
             n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
+            dropped += int(n or 0)
+        out.append((int(batch), dropped))
+    return out
+
+
+def write_late_rows(spark: SparkSession, query: StreamingQuery, out_dir: str) -> None:
+    """Record the late-row counts of a finished run as a side output, one
+    folder per batch id, so a restart replaces rather than repeats them."""
+    for batch, dropped in late_rows_by_batch(query):
+        (spark.createDataFrame([(batch, dropped)], "batch_id long, dropped_rows long")
+         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch}"))
+
+
+def read_late_rows(spark: SparkSession, out_dir: str) -> int:
+    """Total rows left out as later than the allowed lateness."""
+    return int(spark.read.parquet(out_dir).agg(F.sum("dropped_rows")).first()[0] or 0)

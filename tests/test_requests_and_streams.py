@@ -58,8 +58,11 @@ def test_streaming_counts_equal_batch_after_restart(spark, sf001, tmp_path):
     for half in (chunks[:2], chunks[2:]):
         for c in half:
             c.coalesce(1).write.mode("append").parquet(src)
-        SQ.start_request_counts(spark, src, out, ckpt).awaitTermination()
+        q = SQ.start_request_counts(spark, src, out, ckpt)
+        q.awaitTermination()
+        SQ.write_late_rows(spark, q, str(tmp_path / "late"))
         SQ.start_request_total(spark, src, tot_out, tot_ckpt).awaitTermination()
+    assert SQ.read_late_rows(spark, str(tmp_path / "late")) == 0
     batch = service_jobs.request_counts(spark, sf001).select("window_start", "window_end", "requests")
     assert rows_of(SQ.read_request_counts(spark, out)) == rows_of(batch)
     total = SQ.read_request_total(spark, tot_out).first()
@@ -104,3 +107,27 @@ def test_streamed_objects_equal_batch_ingest(spark, sf001, tmp_path):
     batch = I.read_jsonl_objects(spark, root)
     assert rows_of(records) == rows_of(batch.records)
     assert rows_of(quarantine) == rows_of(batch.quarantine)
+
+
+def test_rows_later_than_the_bound_are_counted_aside(spark, tmp_path):
+    # Made-up log lines: the second file holds one request served ten hours earlier.
+    first = [(1, "2026-01-01 10:00:00", "2026-01-01 10:00:01"), (2, "2026-01-01 10:00:05", "2026-01-01 10:00:06")]
+    second = [(3, "2026-01-01 00:00:00", "2026-01-01 10:00:10"), (4, "2026-01-01 10:00:20", "2026-01-01 10:00:21"),
+              (2, "2026-01-01 10:00:05", "2026-01-01 10:00:06")]
+    src, out, ckpt, late = (str(tmp_path / n) for n in ("src", "out", "ckpt", "late"))
+
+    def frame(rows):
+        return (spark.createDataFrame([(i, t, r, None, "GET", "/", 200, 1.0) for i, t, r in rows],
+                                      "req_id long, ts string, received_at string, client_id long, method string, "
+                                      "path string, status int, latency_ms double")
+                .select(*[F.to_timestamp(c).alias(c) if c in ("ts", "received_at") else F.col(c)
+                          for c in ("req_id", "ts", "received_at", "client_id", "method", "path", "status",
+                                    "latency_ms")]))
+    for rows in (first, second):
+        frame(rows).coalesce(1).write.mode("append").parquet(src)
+        q = SQ.start_request_counts(spark, src, out, ckpt)
+        q.awaitTermination()
+        SQ.write_late_rows(spark, q, late)
+    got = {(r.window_start.hour, r.window_start.second): r.requests for r in SQ.read_request_counts(spark, out).collect()}
+    assert got == {(10, 0): 2, (10, 15): 1}
+    assert SQ.read_late_rows(spark, late) == 1
