@@ -133,3 +133,14 @@ def test_word_forms_apply_once(spark):
     df = spark.createDataFrame([(["went", "go", "x"], "en"), (["went"], None)], "t array<string>, lang string")
     got = [r[0] for r in df.select(map_word_forms(F.col("t"), F.col("lang"), forms, spark)).collect()]
     assert got == [["go", "goes", "x"], ["went"]]
+
+
+def test_ordered_positions_across_many_ranges(spark, monkeypatch):
+    import lexforge.operators.positions as P
+
+    monkeypatch.setattr(P, "ROWS_PER_RANGE_BUCKET", 3)
+    keys = [(-1) ** i * (i * 7919) % 100_003 for i in range(400)] + [2**62, 2**62 + 1, -(2**62), 5, 5]
+    df = spark.createDataFrame([(k,) for k in keys], "rec_id long").repartition(6)
+    got = sorted((r.position, r.rec_id) for r in P.ranked_positions(df, ["rec_id"], order_salt=None).collect())
+    assert [p for p, _ in got] == list(range(len(keys)))
+    assert [k for _, k in got] == sorted(keys)
