@@ -265,10 +265,10 @@ def save_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.load_corpus(spark, _ensure_corpus(spark, data_dir))
+    return C.load_corpus(spark, ensure_corpus(spark, data_dir))
 
 
-def _ensure_corpus(spark: SparkSession, data_dir: str) -> str:
+def ensure_corpus(spark: SparkSession, data_dir: str) -> str:
     directory = _corpus_dir(spark, data_dir)
     C.load_or_clean_corpus(raw_records(spark, data_dir), _stop_words(spark, data_dir), directory,
                            source=data_dir.rstrip("/"))
@@ -276,7 +276,7 @@ def _ensure_corpus(spark: SparkSession, data_dir: str) -> str:
 
 
 def _corpus_vocab(spark: SparkSession, data_dir: str):
-    corpus = C.load_corpus(spark, _ensure_corpus(spark, data_dir))
+    corpus = C.load_corpus(spark, ensure_corpus(spark, data_dir))
     return corpus, fit_vocab(corpus.where(F.col("split") == "train"), "text")
 
 
@@ -310,7 +310,7 @@ def load_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokenized_dir(spark: SparkSession, data_dir: str) -> str:
-    corpus = C.load_corpus(spark, _ensure_corpus(spark, data_dir))
+    corpus = C.load_corpus(spark, ensure_corpus(spark, data_dir))
     out = fresh_dir(spark, "tokenize_corpus")
     TK.tokenize_corpus(corpus, out)
     return out

@@ -6,14 +6,13 @@ Each job takes a Spark session and the folder holding the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexforge.operators import requests as R
 from lexforge.plans import classifier as M
 from lexforge.plans import cleaning as C
 from lexforge.session import fresh_dir, table
 from lexforge.sources import objects as O
-from lexforge.jobs.corpus_jobs import _ensure_corpus
+from lexforge.jobs.corpus_jobs import ensure_corpus
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs below
@@ -91,6 +90,6 @@ def object_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the cleaned, label-encoded train split; predict val labels."""
-    directory = _ensure_corpus(spark, data_dir)
+    directory = ensure_corpus(spark, data_dir)
     corpus = C.load_corpus(spark, directory)
     return M.train_and_score(corpus, fresh_dir(spark, "classifier"))

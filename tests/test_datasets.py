@@ -8,7 +8,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexforge.jobs import corpus_jobs, service_jobs
 from tests import reference as ref
