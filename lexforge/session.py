@@ -21,8 +21,8 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers, once per context.
 
     Vectorized UDFs run in executor Python processes, which may not have the
-    package installed; it is zipped on the driver and added with addPyFile.
-    """
+    package installed; it is zipped in memory, written under the shared
+    folder and added with addPyFile."""
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
@@ -30,17 +30,22 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import zipfile
 
+    from lexforge.sources.files import write_bytes
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="lexforge-pkg-"), "lexforge.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    target = f"{fresh_dir(spark, 'package')}/lexforge.zip"
+    write_bytes(target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
@@ -79,15 +84,3 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
 
     digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/lexforge/{name}-{digest}"
-
-
-def local_path(path: str) -> str | None:
-    """The local filesystem path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        p = path[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
