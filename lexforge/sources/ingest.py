@@ -63,7 +63,10 @@ def parse_record_lines(lines: DataFrame) -> Ingested:
     v = F.try_parse_json(F.col("line"))
     rec_type = F.schema_of_variant(F.try_variant_get(v, "$.rec_id", "variant"))
     text_type = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant"))
-    good = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    # parse_json stops after the first value; wrapping the line in [ ] makes
+    # trailing data after the object fail the whole line.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    good = (v.isNotNull() & single & F.schema_of_variant(v).startswith("OBJECT")
             & rec_type.isin(*INTEGER_TYPES) & (text_type == "STRING")
             & _string_or_absent(v, "doc_key") & _string_or_absent(v, "lang") & _string_or_absent(v, "label"))
     staged = lines.withColumn("_v", v).withColumn("_good", F.coalesce(good, F.lit(False)))

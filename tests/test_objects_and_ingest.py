@@ -118,3 +118,14 @@ def test_stored_objects_survive_roundtrip(spark, sf001, tmp_path):
         if O.valid_name_py(r.bucket, r.object_name):
             with open(os.path.join(root, r.bucket, r.object_name), "rb") as f:
                 assert hashlib.sha256(f.read()).digest() == hashlib.sha256(bytes(r.content)).digest()
+
+
+def test_json_lines_with_trailing_data_are_quarantined(spark):
+    # Made-up lines: the second and third carry data after the object.
+    lines = ['{"rec_id": 1, "text": "a"}', '{"rec_id": 2, "text": "b"} tail', '{"rec_id": 3, "text": "c"}{"x": 1}',
+             '  {"rec_id": 4, "text": "d"}  ']
+    df = spark.createDataFrame([("o", i + 1, line) for i, line in enumerate(lines)],
+                               "object_name string, line_no int, line string")
+    parsed = I.parse_record_lines(df)
+    assert sorted(r.rec_id for r in parsed.records.collect()) == [1, 4]
+    assert sorted(r.line_no for r in parsed.quarantine.collect()) == [2, 3]
