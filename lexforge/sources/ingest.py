@@ -4,25 +4,27 @@ JSON-lines objects are read whole, split into numbered lines and parsed in the
 JVM as VARIANT values, whose types are checked exactly: an integer ``rec_id``,
 a string ``text``, and strings or nothing for ``doc_key``, ``lang`` and
 ``label``.  Other non-empty lines go to a quarantine with their object and
-line number.  CSV exports are parsed with quoted multi-line fields against a
-declared schema; malformed records go to a quarantine with their raw text.
+line number.  CSV exports are split into records per object on executors,
+keeping quoted multi-line text exactly; malformed records go to a quarantine
+with their raw text.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lexforge.session import ensure_importable, shared_root
 from lexforge.sources.files import filesystem
-from lexforge.sources.raw import CORRUPT, CSV_NULL_SENTINEL, split_rejected
+from lexforge.sources.objects import download_objects
 
 RECORD_COLUMNS = ("rec_id", "doc_key", "lang", "text", "label")
 JSONL_COLUMNS = ("object_name", "line_no", *RECORD_COLUMNS)
-CSV_SCHEMA = StructType([StructField("rec_id", LongType())]
-                        + [StructField(c, StringType()) for c in ("doc_key", "lang", "text", "label", CORRUPT)])
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -99,16 +101,94 @@ def read_jsonl_objects(spark: SparkSession, root: str, bucket: str = "corpus-raw
     return parse_record_lines(object_lines(named.where(not_temporary(F.col("object_name")))))
 
 
+def csv_records(text: str):
+    """Split CSV text into records: (fields, quoted flags, raw record text).
+
+    Standard quoting: a field that starts with a double quote runs to the
+    matching quote, with doubled quotes standing for one; line breaks inside
+    it are kept exactly (CR LF stays CR LF).  Records end at LF, CR LF or CR
+    outside quotes.  ``raw`` is the record without its line ending."""
+    i, n = 0, len(text)
+    while i < n:
+        start = i
+        fields, quoted, buf = [], [], []
+        in_quotes = was_quoted = False
+        at_field_start = True
+        end = n
+        while i < n:
+            c = text[i]
+            if in_quotes:
+                if c == '"':
+                    if i + 1 < n and text[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    in_quotes = False
+                else:
+                    buf.append(c)
+                i += 1
+                continue
+            if c == '"' and at_field_start:
+                in_quotes = was_quoted = True
+                at_field_start = False
+                i += 1
+                continue
+            if c == ",":
+                fields.append("".join(buf))
+                quoted.append(was_quoted)
+                buf, was_quoted, at_field_start = [], False, True
+                i += 1
+                continue
+            if c in "\r\n":
+                end = i
+                i += 2 if c == "\r" and i + 1 < n and text[i + 1] == "\n" else 1
+                break
+            buf.append(c)
+            at_field_start = False
+            i += 1
+        else:
+            end = n
+        fields.append("".join(buf))
+        quoted.append(was_quoted)
+        yield fields, quoted, text[start:end]
+
+
+CSV_PARSED_SCHEMA = ("object_name string, rec_id bigint, doc_key string, lang string, text string, "
+                     "label string, raw string, good boolean")
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+
+
+def _parse_csv_objects(batches):
+    for b in batches:
+        out = []
+        for name, content in zip(b["object_name"], b["content"]):
+            text = bytes(content).decode("utf-8-sig", errors="replace")
+            records = csv_records(text)
+            next(records, None)  # header
+            for fields, quoted, raw in records:
+                values = [f if (f or q) else None for f, q in zip(fields, quoted)]
+                rec = values[0] if values else None
+                ok = (len(values) == 5 and rec is not None and _INTEGER.fullmatch(rec) is not None
+                      and -(2 ** 63) <= int(rec) < 2 ** 63)
+                if ok:
+                    out.append((name, int(rec), *values[1:], None, True))
+                else:
+                    out.append((name, None, None, None, None, None, raw, False))
+        yield pd.DataFrame(out, columns=["object_name", "rec_id", "doc_key", "lang", "text", "label", "raw", "good"])
+
+
 def read_csv_exports(spark: SparkSession, root: str, bucket: str = "corpus-raw") -> Ingested:
     """Records of every ``*.csv`` export in ``bucket``; malformed records are
-    quarantined with their raw text."""
-    prefix = bucket_uri(root, bucket)
-    frame = (spark.read.schema(CSV_SCHEMA).option("header", "true").option("multiLine", "true")
-             .option("escape", '"').option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-             .option("nullValue", CSV_NULL_SENTINEL).option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").csv(prefix))
-    named = frame.select(object_name_of(F.col("_metadata.file_path"), prefix).alias("object_name"),
-                         *RECORD_COLUMNS, CORRUPT)
-    parsed = split_rejected(named, ["object_name", *RECORD_COLUMNS])
-    return Ingested(parsed.data.select("object_name", *RECORD_COLUMNS),
-                    parsed.rejected.select("object_name", "raw"))
+    quarantined with their raw text.
+
+    Each object is parsed whole on an executor by ``csv_records``, which keeps
+    quoted text exactly (Spark's CSV reader rewrites CR LF inside quotes) and
+    tells a quoted empty field ('') from an unquoted one (NULL).  The parsed
+    rows are checkpointed once and split into records and quarantine."""
+    ensure_importable(spark)
+    objects = download_objects(spark, root, bucket).where(F.col("object_name").endswith(".csv"))
+    parsed = objects.select("object_name", "content").mapInPandas(_parse_csv_objects, CSV_PARSED_SCHEMA)
+    shared_root(spark)
+    parsed = parsed.checkpoint(eager=True)
+    return Ingested(parsed.where("good").select("object_name", *RECORD_COLUMNS),
+                    parsed.where(~F.col("good")).select("object_name", "raw"))

@@ -16,8 +16,8 @@ from tests.conftest import same_rows
 OBJECTS = [
     ("raw", "a/b/c.jsonl", b'\xef\xbb\xbf{"rec_id": 1, "text": "x", "lang": null}\r\n\r\n{"rec_id": 2.5, "text": "y"}\n'
                            b'{"rec_id": 3, "text": 4}\n{bad\n{"rec_id": 4, "text": "z", "extra": [1]}'),
-    ("raw", "dir with space/ré (1).csv", b'rec_id,doc_key,lang,text,label\n1,k,en,"two\nlines ""q""",\n'
-                                         b'x,k,en,t,l\n3,k,en,"",l\n4,k,en,t\n'),
+    ("raw", "dir with space/ré (1).csv", b'rec_id,doc_key,lang,text,label\r\n1,k,en,"two\r\nlines ""q""",\r\n'
+                                         b'x,k,en,t,l\r\n3,k,en,"",l\r\n4,k,en,t\r\n5,,en,"a,b",""'),
     ("raw", "_tmp/skip.jsonl", b'{"rec_id": 9, "text": "hidden"}\n'),
     ("raw", ".hidden", b""),
     ("raw", "top.txt", b"plain"),
@@ -102,8 +102,10 @@ def test_csv_ingest_multiline_and_quarantine(spark, tmp_path):
     root = str(tmp_path / "store")
     O.upload_objects(_objects(spark).where(F.col("object_name").endswith(".csv")), root)
     got = I.read_csv_exports(spark, root, "raw")
-    assert sorted((r.object_name, r.rec_id, r.text, r.label) for r in got.records.collect()) == [
-        ("dir with space/ré (1).csv", 1, 'two\nlines "q"', None), ("dir with space/ré (1).csv", 3, "", "l")]
+    assert sorted((r.object_name, r.rec_id, r.doc_key, r.text, r.label) for r in got.records.collect()) == [
+        ("dir with space/ré (1).csv", 1, "k", 'two\r\nlines "q"', None),
+        ("dir with space/ré (1).csv", 3, "k", "", "l"),
+        ("dir with space/ré (1).csv", 5, None, "a,b", "")]
     assert sorted(r.raw for r in got.quarantine.collect()) == ["4,k,en,t", "x,k,en,t,l"]
 
 
