@@ -13,6 +13,7 @@ their raw text.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,8 +160,6 @@ def clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
 
 
 def run_settings(settings: CleanSettings, source: str) -> dict:
-    import json
-
     return {"clean": json.loads(settings.to_json()), "source": source}
 
 

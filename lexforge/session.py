@@ -7,8 +7,11 @@ same files and a lost executor's work can be redone from them.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
+import zipfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +33,6 @@ def ensure_importable(spark: SparkSession | None = None) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import io
-    import zipfile
-
     from lexforge.sources.files import write_bytes
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -80,7 +80,5 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder path under the shared root that is the same for the same key."""
-    import hashlib
-
     digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/lexforge/{name}-{digest}"
