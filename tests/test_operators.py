@@ -144,3 +144,14 @@ def test_ordered_positions_across_many_ranges(spark, monkeypatch):
     got = sorted((r.position, r.rec_id) for r in P.ranked_positions(df, ["rec_id"], order_salt=None).collect())
     assert [p for p, _ in got] == list(range(len(keys)))
     assert [k for _, k in got] == sorted(keys)
+
+
+def test_large_vocabularies_decode_the_same(spark, monkeypatch):
+    import lexforge.operators.vocab as V
+
+    vocab = Vocabulary(("<pad>", "<unk>", "<start>", "<end>", "b", "a", "c"), (None,) * 4 + (2, 1, 1))
+    dec = spark.createDataFrame([([2, 5, 1, 3, 0, 99, 4],), ([],), (None,)], "ids array<int>")
+    small = [r[0] for r in dec.select(V.decode("ids", vocab)).collect()]
+    monkeypatch.setattr(V, "LITERAL_DECODE_LIMIT", 3)
+    large = [r[0] for r in dec.select(V.decode("ids", vocab, spark)).collect()]
+    assert small == large == ["a <unk> <unk> b", "", None]
