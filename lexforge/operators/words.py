@@ -49,12 +49,19 @@ def word_lists(normalized: DataFrame, limit: int = MAX_SMALL_TABLE_ROWS) -> dict
     return {k: tuple(sorted(v)) for k, v in sorted(out.items())}
 
 
+# Word lists up to this many words become literal IN sets in the plan; larger
+# ones are broadcast once and applied in a vectorized UDF.
+INLINE_WORD_LIMIT = 50_000
+
+
 def remove_stop_words(tokens: Column, lang: Column, lists: Mapping[str, tuple[str, ...]]) -> Column:
     """Drop tokens listed for the row's language; an unknown language drops nothing.
 
     ``lang`` must already be normalized (see ``normalize_lang``).  The language
     is matched once per row, and each branch filters with a literal word set,
     so the per-token work is one hash-set lookup."""
+    if sum(len(w) for w in lists.values()) > INLINE_WORD_LIMIT:
+        return _drop_listed_broadcast(tokens, lang, {k: frozenset(v) for k, v in lists.items()})
     out = None
     for code, words in lists.items():
         if not words:
@@ -64,6 +71,27 @@ def remove_stop_words(tokens: Column, lang: Column, lists: Mapping[str, tuple[st
     return tokens if out is None else out.otherwise(tokens)
 
 
+def _drop_listed_broadcast(tokens: Column, lang: Column | None, lists: dict) -> Column:
+    spark = SparkSession.getActiveSession()
+    ensure_importable(spark)
+    bc = spark.sparkContext.broadcast(lists)
+    per_lang = lang is not None
+
+    @pandas_udf(ArrayType(StringType()))
+    def drop_udf(toks: pd.Series, langs: pd.Series) -> pd.Series:
+        table = bc.value
+        out = []
+        for arr, code in zip(toks, langs):
+            if arr is None:
+                out.append(None)
+                continue
+            words = table.get(code if per_lang else "", frozenset()) if isinstance(code, str) else frozenset()
+            out.append([t for t in arr if t not in words])
+        return pd.Series(out, dtype=object)
+
+    return drop_udf(tokens, lang if per_lang else F.lit(""))
+
+
 # ------------------------------------------------------------ frequent words
 def fit_frequent_words(df: DataFrame, tokens: str, k: int) -> list[tuple[str, int]]:
     """The ``k`` tokens with most occurrences, ties by token ascending.
@@ -87,6 +115,8 @@ def remove_words(tokens: Column, words) -> Column:
     words = tuple(words)
     if not words:
         return tokens
+    if len(words) > INLINE_WORD_LIMIT:
+        return _drop_listed_broadcast(tokens, None, {"": frozenset(words)})
     return F.filter(tokens, lambda t: ~t.isin(*words))
 
 

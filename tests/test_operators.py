@@ -155,3 +155,17 @@ def test_large_vocabularies_decode_the_same(spark, monkeypatch):
     monkeypatch.setattr(V, "LITERAL_DECODE_LIMIT", 3)
     large = [r[0] for r in dec.select(V.decode("ids", vocab, spark)).collect()]
     assert small == large == ["a <unk> <unk> b", "", None]
+
+
+def test_large_word_lists_filter_the_same(spark, monkeypatch):
+    import lexforge.operators.words as W
+
+    df = spark.createDataFrame([(["the", "cat", "the", "dog"], "en"), (["the"], "xx"), (None, "en"), (["a"], None)],
+                               "t array<string>, lang string")
+    lists = {"en": ("the", "a")}
+    small = [r[0] for r in df.select(W.remove_stop_words(F.col("t"), F.col("lang"), lists),
+                                     W.remove_words(F.col("t"), ["cat"])).collect()]
+    monkeypatch.setattr(W, "INLINE_WORD_LIMIT", 1)
+    large = [r[0] for r in df.select(W.remove_stop_words(F.col("t"), F.col("lang"), lists),
+                                     W.remove_words(F.col("t"), ["cat", "x"])).collect()]
+    assert small == large == [["cat", "dog"], ["the"], None, ["a"]]
