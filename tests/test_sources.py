@@ -123,3 +123,15 @@ def test_written_corpus_reads_back_equal(spark, sf0001):
                              spark.read.parquet(f"{sf0001}/stop_words.parquet"))
     assert rows_of(saved) == rows_of(rows.select(*C.OUTPUT_COLUMNS))
     assert os.path.basename(sf0001) == "sf0.001"
+
+
+def test_stopped_run_is_rebuilt(spark, sf0001, tmp_path):
+    raw = read_raw(spark, f"{sf0001}/raw_records.parquet").data
+    stop = spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    target = str(tmp_path / "corpus")
+    first, _ = C.load_or_clean_corpus(raw, stop, target, source="a")
+    want = rows_of(first)
+    marker = tmp_path / "corpus" / S.MARKER
+    marker.write_text(json.dumps({"complete": False}))
+    again, rebuilt = C.load_or_clean_corpus(raw, stop, target, source="a")
+    assert rebuilt and rows_of(again) == want
