@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+import pandas as pd
+from pyspark.sql.types import (ArrayType, BooleanType, LongType, MapType, StringType, StructField,
+                               StructType, TimestampType)
 
 from lexforge.session import ensure_importable, shared_root
+from lexforge.sources.ingest import csv_records
 
 # The declared columns of a raw corpus record.
 RAW_SCHEMA = StructType([
@@ -25,9 +27,6 @@ RAW_SCHEMA = StructType([
     StructField("ingested_at", TimestampType()),
 ])
 CORRUPT = "_corrupt_record"
-# CSV needs a NULL marker that never occurs in data so that a quoted empty
-# field reads as '' while an unquoted empty field reads as NULL.
-CSV_NULL_SENTINEL = "\u0000\u0001null\u0001\u0000"
 
 
 def spark_parallel(df: DataFrame) -> DataFrame:
@@ -67,20 +66,57 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: Struc
         cols = [F.col("value").alias(f.name) if f.name == "text" else F.lit(None).cast(f.dataType).alias(f.name)
                 for f in schema.fields]
         return RawRead(lines.select(*cols), spark.createDataFrame([], "raw string"))
+    if fmt == "csv":
+        return _read_csv(spark, path, schema)
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
     reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE").option(
         "columnNameOfCorruptRecord", CORRUPT)
-    if fmt == "csv":
-        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
-                  .option("nullValue", CSV_NULL_SENTINEL))
-        frame = reader.options(**options).csv(path)
-    elif fmt in ("json", "jsonl"):
+    if fmt in ("json", "jsonl"):
         frame = reader.options(**options).json(path)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return split_rejected(frame, schema.fieldNames())
 
 
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> RawRead:
+    """CSV files with a header, split into records per file on executors (quoted
+    text kept exactly), columns matched by header name, values typed with
+    ``try_cast``.  A record with the wrong field count or a value that does not
+    cast goes to ``rejected``."""
+    names = schema.fieldNames()
+    out_schema = StructType([StructField(n, StringType()) for n in names]
+                            + [StructField("raw", StringType()), StructField("_fits", BooleanType())])
+
+    def parse(batches):
+        for b in batches:
+            rows = []
+            for content in b["content"]:
+                records = csv_records(bytes(content).decode("utf-8-sig", errors="replace"))
+                header = next(records, None)
+                cols = header[0] if header else []
+                for fields, quoted, raw in records:
+                    values = dict(zip(cols, [f if (f or q) else None for f, q in zip(fields, quoted)]))
+                    rows.append([values.get(n) for n in names] + [raw, len(fields) == len(cols)])
+            yield pd.DataFrame(rows, columns=names + ["raw", "_fits"])
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    texts = files.mapInPandas(parse, out_schema)
+    def typed_value(f: StructField):
+        # CSV holds text; array, map and struct columns are read as JSON text.
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            return F.from_json(F.col(f.name), f.dataType)
+        return F.col(f.name).try_cast(f.dataType)
+
+    typed = texts.select(*[typed_value(f).alias(f.name) for f in schema.fields],
+                         "raw", "_fits",
+                         *[F.col(f.name).alias(f"_s_{i}") for i, f in enumerate(schema.fields)])
+    broken = ~F.col("_fits")
+    for i, f in enumerate(schema.fields):
+        broken = broken | (F.col(f"_s_{i}").isNotNull() & F.col(f.name).isNull())
+    flagged = typed.withColumn(CORRUPT, F.when(broken, F.col("raw")))
+    return split_rejected(flagged.select(*names, CORRUPT), names)
+
+
 def split_rejected(frame: DataFrame, columns) -> RawRead:
     """Good rows and rows with a corrupt-record text, from one parse.
 

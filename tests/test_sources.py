@@ -135,3 +135,12 @@ def test_stopped_run_is_rebuilt(spark, sf0001, tmp_path):
     marker.write_text(json.dumps({"complete": False}))
     again, rebuilt = C.load_or_clean_corpus(raw, stop, target, source="a")
     assert rebuilt and rows_of(again) == want
+
+
+def test_read_raw_csv_keeps_quoted_text_exactly(spark, tmp_path):
+    # Made-up export: CR LF inside a quoted field, a quoted empty text and a bad id.
+    (tmp_path / "e.csv").write_bytes(b'text,rec_id\r\n"a\r\nb",1\r\n"",2\r\n,3\r\nx,notanumber\r\n')
+    got = read_raw(spark, str(tmp_path / "e.csv"), "csv")
+    assert sorted((r.rec_id, r.text, r.lang) for r in got.data.collect()) == [(1, "a\r\nb", None), (2, "", None),
+                                                                              (3, None, None)]
+    assert [r.raw for r in got.rejected.collect()] == ["x,notanumber"]
