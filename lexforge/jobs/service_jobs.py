@@ -50,6 +50,20 @@ FROM stored_objects GROUP BY 1, 2
 """
 
 
+# An object name that can be stored, and a bucket that is one plain segment.
+STORABLE_NAME_SQL = """(object_name <> '' AND NOT starts_with(object_name, '/') AND NOT ends_with(object_name, '/')
+     AND NOT list_has_any(string_split(object_name, '/'), ['', '.', '..'])
+     AND bucket <> '' AND strpos(bucket, '/') = 0 AND NOT starts_with(bucket, '.'))"""
+
+UPLOAD_STATUS_SQL = f"""
+SELECT bucket, object_name,
+       CASE WHEN {STORABLE_NAME_SQL}
+             AND count(*) OVER (PARTITION BY bucket, object_name) = 1 THEN 'written' ELSE 'rejected' END AS status,
+       octet_length(content)::BIGINT AS bytes
+FROM stored_objects
+"""
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "api_requests")
 

@@ -30,6 +30,7 @@ CASES = [
     (service_jobs.request_counts, service_jobs.WINDOW_REQUEST_COUNTS_SQL),
     (service_jobs.request_arrival_lag, service_jobs.DAILY_ARRIVAL_LAG_SQL),
     (service_jobs.object_prefix_sizes, service_jobs.PREFIX_VOLUMES_SQL),
+    (service_jobs.upload_objects, service_jobs.UPLOAD_STATUS_SQL),
 ]
 
 
