@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexforge.session import ensure_importable
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space followed by anything else: pieces never span the start of white space.
 _CHUNKS = regex.compile(r"\s*\S+|\s+")
@@ -139,6 +141,7 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, id_col: str = "doc_id",
     ids_sha256, decoded_sha256`` and, with ``keep_ids``, ``ids`` (binary,
     little-endian unsigned 32-bit).  A NULL text counts as empty and has no ids.
     Other columns are ignored; an empty table gives an empty result."""
+    ensure_importable(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
     fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
               ("decoded_sha256", pa.string())] + [("ids", pa.binary())] * keep_ids

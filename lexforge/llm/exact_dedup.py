@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexforge.llm.staging import staged
+from lexforge.session import ensure_importable
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 PREFIX_CHARS = 32
@@ -89,6 +90,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stays; of repeated rows with that id one stays, and a NULL id stays only in a
     group without any other id.  Other columns of ``docs`` are ignored.  An empty
     table gives an empty result."""
+    ensure_importable(docs.sparkSession)
     body = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, " ")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), body.alias("body"))
     rows = rows.withColumn("digest", F.sha2("body", 256)).withColumn("prefix", F.substring("body", 1, PREFIX_CHARS))

@@ -7,10 +7,12 @@ estimated from counted equal bits, less those equal by chance.  Pairs that may r
 the threshold are confirmed on their full sets.
 
 Groups can be large, so pairs are never listed in full.  Documents with equal sets are
-one from the start.  A bucket of candidates is compared with one leader; if members of
-different groups are left that might still be similar, it is compared with further
-leaders, until none are left.  Similarity distance is a metric, which tells who cannot be
-similar to whom given their distances to the same leader.
+one from the start.  Each bucket of candidates is compared with one leader, the member
+that shares most of its keys with others, which is the least edited copy.  All buckets
+with one leader are a family.  Where a family falls apart into several groups, those
+outside the largest are compared with all others, in blocks of documents of which every
+task gets two.  Similarity distance is a metric, which tells who cannot be similar to
+whom given their distances to the leader.
 """
 
 from __future__ import annotations
@@ -19,17 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexforge.llm.staging import staged
 from lexforge.llm.word_hashes import Words, mixed, text_slices, word_hashes
+from lexforge.session import ensure_importable
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 MINIMA, BAND_MINIMA, BANDS = 128, 5, 25
 SLACK = 0.2  # five standard deviations of an estimate near the threshold
-MORE_LEADERS = 16
+OUTSIDERS, MEMBERS = 128, 512  # documents of two blocks that are compared
 
 _rng = np.random.default_rng(20)
 _XOR = _rng.integers(0, 1 << 32, MINIMA, np.uint32)
@@ -93,20 +96,56 @@ def estimated(a: str, b: str) -> Column:
     return ((1 - differ / MINIMA) - 0.25) / 0.75
 
 
-def _similar(size: int, threshold: float):
-    """Keep the pairs whose full sets reach the threshold."""
-    percent = round(threshold * 10_000)
+def _linked(common: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
+    return 10_000 * common >= round(threshold * 10_000) * union
 
+
+def _compared(size: int, threshold: float):
+    """Exact similarity of pairs (leader, rep, leader_text, text), on their full sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 2, 4 << 20):
-            left, right = (shingle_sets(word_hashes(part.column(i), lower=True), size) for i in (2, 3))
-            keep = []
-            for a, b in zip(left, right):
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(10_000 * common >= percent * (len(both) - common))
-            yield pa.record_batch(part.columns[:2], names=["a", "b"]).filter(pa.array(keep))
+            sets = [shingle_sets(word_hashes(part.column(i), lower=True), size) for i in (2, 3)]
+            total = np.array([len(a) + len(b) for a, b in zip(*sets)])
+            common = total - np.array([len(np.union1d(a, b)) for a, b in zip(*sets)])
+            yield pa.record_batch([*part.columns[:2], pa.array(common / (total - common)),
+                                   pa.array(_linked(common, total - common, threshold))], names=["leader", "rep", "similarity", "linked"])
+    return run
+
+
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left with every right set."""
+    out = np.zeros((len(left), len(right)), np.float32)
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for start in range(0, len(shared), 4096):
+        some = shared[start:start + 4096]
+        sides = []
+        for sets in (left, right):
+            has = np.zeros((len(sets), len(some)), np.float32)
+            for row, values in zip(has, sets):
+                near = values[np.searchsorted(values, some[0]):np.searchsorted(values, some[-1], "right")]
+                at = np.searchsorted(some, near)
+                row[at[some[at] == near]] = 1
+            sides.append(has)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _blocks_compared(size: int, threshold: float):
+    """Links between outsiders and members of other groups in two blocks of one family."""
+    def run(table: pa.Table) -> pa.Table:
+        outside = table["outside"].to_numpy()
+        sets = np.empty(len(outside), object)
+        sets[:] = shingle_sets(word_hashes(table["text"].combine_chunks(), lower=True), size)
+        rep, root = table["rep"].to_numpy(), table["root"].to_numpy()
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        common = common_shingles(list(sets[left]), list(sets[right]))
+        sizes = np.array(list(map(len, sets)))
+        a, b = np.nonzero(_linked(common, sizes[left][:, None] + sizes[right] - common, threshold) & (root[left][:, None] != root[right]))
+        # One link between two groups is enough.
+        pairs = np.unique(np.column_stack([root[left][a], root[right][b]]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return run
 
 
@@ -143,6 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing.  A NULL id is never kept unless it stands alone; rows repeated with their id
     are in one group, and all are marked alike.  Other columns are ignored; an empty table
     gives an empty result."""
+    ensure_importable(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketches = staged(rows.mapInArrow(_sketches(shingle_words), _SKETCH), "sketches")
     # One representative of all documents with the same set.
@@ -151,35 +191,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bits = sets.select("rep", "bits")
 
     entries = sets.select("rep", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(entries.join(shared, "bucket"), "candidates")
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    tested = links
-    leaders_each = 1
-    while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("rep", "bucket") if leaders_each > 1 else F.col("rep")))
-        leaders = (members.withColumn("rank", rank).where(F.col("rank") <= leaders_each)
-                   .select("bucket", F.col("rep").alias("leader"), "rank"))
-        against = staged(
-            members.join(leaders, "bucket")
-            .join(bits, "rep").join(bits.select(F.col("rep").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
-            .select("bucket", "rep", "leader", "rank", estimated("bits", "leader_bits").alias("estimate")), "compared")
-        pairs = (against.where((F.col("estimate") >= threshold - SLACK) & (F.col("rep") != F.col("leader")))
-                 .select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct())
-        rooted = _with_root(_with_root(pairs, "a", roots), "b", roots).where("a_root <> b_root").select("a", "b")
-        rooted = staged(rooted.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.unionByName(rooted)
-        needed = rooted.select(F.col("a").alias("doc_id")).union(rooted.select("b")).distinct()
-        texts = rows.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        confirmed = staged(
-            rooted.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
-            .select("a", "b", "a_text", "b_text").mapInArrow(_similar(shingle_words, threshold), "a long, b long"), "links")
-        links = links.unionByName(confirmed)
-        roots = connected(links)
-        members = staged(_open_members(_with_root(against, "rep", roots), threshold), "candidates")
-        leaders_each = MORE_LEADERS
+    rank = F.struct(F.col("fame"), -F.col("rep"), "rep")
+    leaders = (members.join(members.groupBy("rep").agg(F.sum("n").alias("fame")), "rep")
+               .groupBy("bucket").agg(F.max(rank)["rep"].alias("leader")))
+    families = members.join(leaders, "bucket").select("leader", "rep").distinct()
+    met = staged(families.join(bits, "rep").join(bits.select(F.col("rep").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
+                 .select("leader", "rep", estimated("bits", "leader_bits").alias("estimate")), "families")
+
+    def with_text(df: DataFrame, column: str, name: str) -> DataFrame:
+        texts = rows.join(df.select(F.col(column).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        return df.join(texts.select(F.col("doc_id").alias(column), F.col("text").alias(name)), column)
+
+    likely = met.where((F.col("estimate") >= threshold - SLACK) & (F.col("rep") != F.col("leader"))).select("leader", "rep")
+    exact = staged(with_text(with_text(likely, "rep", "text"), "leader", "leader_text").select("leader", "rep", "leader_text", "text")
+                   .mapInArrow(_compared(shingle_words, threshold), "leader long, rep long, similarity double, linked boolean"), "compared")
+    links = exact.where("linked").select(F.col("leader").alias("a"), F.col("rep").alias("b"))
+    roots = connected(links)
+
+    open_members = staged(_open_members(_with_root(met.join(exact.select("leader", "rep", "similarity"), ["leader", "rep"], "left"), "rep", roots), threshold), "open")
+    sides = (open_members.withColumn("outside", F.explode(F.when(F.col("outsider"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+             .withColumn("own", F.pmod(F.xxhash64("rep"), F.when(F.col("outside"), F.col("outside_blocks")).otherwise(F.col("member_blocks"))))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), F.col("member_blocks")).otherwise(F.col("outside_blocks")) - 1)))
+             .withColumn("x", F.when(F.col("outside"), F.col("own")).otherwise(F.col("other")))
+             .withColumn("y", F.when(F.col("outside"), F.col("other")).otherwise(F.col("own"))))
+    more = staged(with_text(sides, "rep", "text").select("leader", "x", "y", "rep", F.col("rep_root").alias("root"), "outside", "text")
+                  .groupBy("leader", "x", "y").applyInArrow(_blocks_compared(shingle_words, threshold), "a long, b long"), "links")
+    roots = connected(links.unionByName(more))
 
     groups = _with_root(sets.select("set_key", "rep"), "rep", roots).select("set_key", F.col("rep_root").alias("component"))
     return (sketches.join(groups.withColumn("some", F.lit(True)), "set_key", "left")
@@ -194,23 +233,20 @@ def _with_root(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return df.join(found, column, "left").withColumn(f"{column}_root", F.coalesce("_root", column)).drop("_root")
 
 
-def _open_members(against: DataFrame, threshold: float) -> DataFrame:
-    """Candidates that may still be similar to a bucket's member of another group.
-
-    A bucket within one group is finished, and leaders have met everyone.  Of the rest,
-    let x be closer to the first leader than every member y of other groups by more than
-    the distance that links: then x and y cannot be linked."""
-    members = against.groupBy("bucket", "rep", "rep_root").agg(
-        F.max(F.when(F.col("rank") == 1, F.col("estimate"))).alias("near"),
-        F.max((F.col("rep") == F.col("leader")).cast("int")).alias("led"))
-    left = members.where("led = 0")
-    # Per bucket and group the closest member; then the closest of the best two groups.
-    best = left.groupBy("bucket", "rep_root").agg(F.max("near").alias("near"))
-    top = (best.groupBy("bucket").agg(F.max(F.struct("near", "rep_root")).alias("first"), F.count("*").alias("groups"))
-           .where("groups > 1"))
-    second = (best.join(top, "bucket").where(F.col("rep_root") != F.col("first.rep_root"))
-              .groupBy("bucket").agg(F.max("near").alias("second")))
-    reach = 1 - threshold + 2 * SLACK
-    kept = (left.join(top, "bucket").join(second, "bucket")
-            .where((F.col("rep_root") != F.col("first.rep_root")) | (F.col("near") <= F.col("second") + reach)))
-    return kept.select("rep", "bucket")
+def _open_members(met: DataFrame, threshold: float) -> DataFrame:
+    """Members of families with several groups that may still be similar to another group's.
+
+    Outsiders are those outside a family's largest group.  Of that group, let x be closer to
+    the leader than every outsider by more than the distance that links: then x and no
+    outsider can be linked."""
+    near = F.when(F.col("rep") == F.col("leader"), 1.0).otherwise(F.col("similarity"))
+    members = met.select("leader", "rep", "rep_root", F.coalesce(near, F.col("estimate") - SLACK).alias("least"),
+                         F.coalesce(near, F.col("estimate") + SLACK).alias("most"))
+    largest = (members.groupBy("leader", "rep_root").agg(F.count("*").alias("n"), F.max("most").alias("most"))
+               .groupBy("leader").agg(F.max(F.struct("n", "rep_root", "most")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+               .where("groups > 1").select("leader", F.col("main.rep_root").alias("main"), "n", (F.col("n") - F.col("main.n")).alias("outsiders")))
+    marked = members.join(largest, "leader").withColumn("outsider", F.col("rep_root") != F.col("main"))
+    reach = marked.where("outsider").groupBy("leader").agg(F.max("most").alias("reach"))
+    blocks = lambda n, size: F.ceil(F.col(n) / size).cast("long")
+    return (marked.join(reach, "leader").where(F.col("outsider") | (F.col("least") - F.col("reach") <= 1 - threshold))
+            .select("leader", "rep", "rep_root", "outsider", blocks("outsiders", OUTSIDERS).alias("outside_blocks"), blocks("n", MEMBERS).alias("member_blocks")))

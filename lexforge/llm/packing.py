@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lexforge.llm.staging import staged
 from lexforge.llm.token_ids import encoder, id_array, token_ids
+from lexforge.session import ensure_importable
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -40,6 +41,7 @@ def document_pieces(docs: DataFrame, ranks_file: bytes, id_col: str = "doc_id",
     """Token ids of whole texts, each followed by ``end_id``, cut into pieces.
 
     All pieces but a document's first are full."""
+    ensure_importable(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * keep_ids

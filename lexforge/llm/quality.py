@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexforge.llm.word_hashes import text_slices, word_hashes
+from lexforge.session import ensure_importable
 
 PASSAGE_BYTES = 512
 TRAINING_DOCUMENTS = 6000
@@ -125,6 +126,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit on at most ``limit`` labelled documents, chosen by a hash of their id.
 
     Rows with a NULL id or label are left out.  Without any labelled document it raises."""
+    ensure_importable(docs.sparkSession)
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
@@ -149,6 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     All rows and columns of ``docs`` are returned; a column named ``score`` is replaced.
     NULL counts as empty, and an empty text has a score too."""
+    ensure_importable(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score")
     at = docs.columns.index(text_col)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexforge.llm.word_hashes import Words, text_slices, word_hashes
+from lexforge.session import ensure_importable
 
 WINDOW = 20
 FILTER_WORDS = 1 << 22  # of 64 bits: 32 MB
@@ -116,6 +117,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     NULL id comes last.  Rows equal in id and text count as one document and get the
     same result.  Other columns are ignored; an empty table gives an empty result."""
     spark, anchor = docs.sparkSession, window // 2
+    ensure_importable(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(id_col).cast("long"), F.lit(_MAX_LONG)).alias("doc"),
                        F.hash(text_col).alias("twin"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

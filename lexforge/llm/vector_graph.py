@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexforge.llm.staging import staged
+from lexforge.session import ensure_importable
 
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 512
@@ -185,6 +186,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     are NULL, all zero, or hold NULL or non-finite components take no part, nor do rows
     without id; vectors of another length are never compared.  Repeated rows count once.
     Other columns are ignored; without vectors or queries the result is empty."""
+    ensure_importable(vectors.sparkSession)
     def usable(df: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         return (df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("embedding"))
