@@ -200,8 +200,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = staged(families.join(bits, "rep").join(bits.select(F.col("rep").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
                  .select("leader", "rep", estimated("bits", "leader_bits").alias("estimate")), "families")
 
+    # Whole texts are shuffled once, to keep those of the candidates.
+    texts = staged(rows.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
+
     def with_text(df: DataFrame, column: str, name: str) -> DataFrame:
-        texts = rows.join(df.select(F.col(column).alias("doc_id")).distinct(), "doc_id", "left_semi")
         return df.join(texts.select(F.col("doc_id").alias(column), F.col("text").alias(name)), column)
 
     likely = met.where((F.col("estimate") >= threshold - SLACK) & (F.col("rep") != F.col("leader"))).select("leader", "rep")
