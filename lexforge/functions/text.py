@@ -3,8 +3,9 @@
 Each function maps a string ``Column`` to a string ``Column`` (or to a token
 array) with built-in Spark expressions, so the work stays in the JVM and inside
 whole-stage code generation.  NULL input gives NULL output; no step drops rows.
-Only character-reference decoding runs in Python, as a vectorized Arrow UDF,
-because Spark has no HTML unescape function.
+Only markup removal and character-reference decoding run in Python, as one
+vectorized Arrow UDF: Spark has no HTML unescape function, and a regular
+expression takes quadratic time on unclosed markup.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from pyspark.sql.types import StringType
 from lexforge.config import RESERVED_TOKENS, START_TOKEN, END_TOKEN
 from lexforge.session import ensure_importable
 
-# Markup removed by strip_html: comments, script and style blocks with their
-# content, and tags (< then a letter, / or ! up to the next >).  Case-insensitive.
-HTML_MARKUP = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[a-z/!][^>]*>"
+# What opens markup: a comment, a script or style block, or a tag (< then a letter, / or !).
+MARKUP_START = re.compile(r"<(?:(!--)|((?ai:script))\b|((?ai:style))\b|[A-Za-z/!])")
+# What ends a comment, a script and a style block.
+BLOCK_ENDS = tuple(re.compile(p, re.ASCII | re.IGNORECASE) for p in ("-->", r"</script\s*>", r"</style\s*>"))
+# The highest code point has seven decimal digits.
+MAX_REFERENCE_DIGITS = 7
 # Unicode punctuation (Pc Pd Ps Pe Pi Pf Po) and symbols (Sm Sc Sk So).
 PUNCTUATION = r"[\p{P}\p{S}]"
 # A run of decimal digits in any script (category Nd).
@@ -47,6 +51,8 @@ def _reference_value(m: re.Match) -> str:
     if name is not None:
         return html.entities.html5.get(name + ";", m.group(0))
     # Numeric references follow the HTML rules for invalid code points.
+    if len((m.group(2) or m.group(3)).lstrip("0")) > MAX_REFERENCE_DIGITS:
+        return "\ufffd"
     return html.unescape(m.group(0))
 
 
@@ -57,25 +63,39 @@ def decode_references_py(text: str | None) -> str | None:
     return CHAR_REFERENCE.sub(_reference_value, text)
 
 
-@pandas_udf(StringType())
-def _decode_references_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(decode_references_py, na_action="ignore")
-
+def strip_markup_py(text: str | None) -> str | None:
+    """Replace comments, script/style blocks and tags with one space each (plain Python).
 
-def decode_references(c: Column | str) -> Column:
-    """Decode HTML character references (&amp; &#39; &#x41; ...) once."""
-    ensure_importable()
-    return _decode_references_udf(_col(c))
+    An unclosed block counts as a tag.  Once an end was not found it is not searched for
+    again, so the time is linear in the text's length."""
+    if text is None or "<" not in text:
+        return text
+    kept, at, absent = [], 0, set()
+    while start := MARKUP_START.search(text, at):
+        kind, end = start.lastindex, 0
+        if kind and kind not in absent:
+            closing = BLOCK_ENDS[kind - 1].search(text, start.end())
+            if closing:
+                end = closing.end()
+            else:
+                absent.add(kind)
+        end = end or text.find(">", start.start() + 2) + 1
+        if not end:
+            break
+        kept.append(text[at:start.start()])
+        at = end
+    return " ".join([*kept, text[at:]])
 
 
-def strip_markup(c: Column | str) -> Column:
-    """Replace comments, script/style blocks and tags with one space each."""
-    return F.regexp_replace(_col(c), HTML_MARKUP, " ")
+@pandas_udf(StringType())
+def _strip_html_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: decode_references_py(strip_markup_py(t)), na_action="ignore")
 
 
 def strip_html(c: Column | str) -> Column:
-    """Remove markup, then decode character references once."""
-    return decode_references(strip_markup(c))
+    """Remove markup, then decode character references (&amp; &#39; &#x41; ...) once."""
+    ensure_importable()
+    return _strip_html_udf(_col(c))
 
 
 def lowercase(c: Column | str) -> Column:

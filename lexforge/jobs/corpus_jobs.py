@@ -19,7 +19,7 @@ from lexforge.operators import profiles as P
 from lexforge.operators.positions import batch_columns, shuffle_rows as shuffled
 from lexforge.operators.sketches import top_k_per_group
 from lexforge.operators.split import split_of
-from lexforge.operators.words import remove_words
+from lexforge.operators.words import CONTENT_TAGS, remove_words
 from lexforge.operators.vocab import decode, encode, fit_vocabulary as fit_vocab, pad, truncated
 from lexforge.plans import cleaning as C
 from lexforge.plans import tokenizing as TK
@@ -249,6 +249,14 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                           fresh_dir(spark, "clean_corpus"), source=data_dir.rstrip("/"))
 
 
+def clean_corpus_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job with content words only, word forms mapped and accents folded."""
+    settings = CleanSettings(keep_tags=CONTENT_TAGS, map_word_forms=True, fold_accents=True)
+    return C.clean_corpus(raw_records(spark, data_dir), _stop_words(spark, data_dir), fresh_dir(spark, "clean_corpus"),
+                          settings, source=data_dir.rstrip("/"), word_tags=table(spark, data_dir, "word_tags"),
+                          word_forms=table(spark, data_dir, "word_forms"))
+
+
 def load_or_clean_corpus(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Reuse the saved corpus for this input and settings, or rebuild it."""
     rows, _ = C.load_or_clean_corpus(raw_records(spark, data_dir), _stop_words(spark, data_dir),

@@ -3,7 +3,7 @@ save.
 
 Steps per row, in order: strip_html, lowercase, remove_punctuation,
 handle_numbers, collapse_whitespace, split into tokens, stop words of the row's
-language, then the optional tag filter, accent folding and word forms, then the
+language, then the optional tag filter, word forms and accent folding, then the
 frequent words fitted on train, then <start> / <end> markers.
 
 State (frequent words, label table) is fitted on train rows only, so changing
@@ -27,7 +27,7 @@ from lexforge.operators.labels import apply_label_table, normalize_label
 from lexforge.operators.split import split_of
 from lexforge.operators.words import (fit_frequent_words, keep_tagged, map_word_forms,
                                       normalized_stop_words, pos_tags, remove_stop_words,
-                                      remove_words, word_lists)
+                                      remove_words, tag_lexicon, word_form_table, word_lists)
 from lexforge.sources import splits as split_store
 
 OUTPUT_COLUMNS = ("rec_id", "doc_key", "split", "text", "label", "label_id")
@@ -71,7 +71,9 @@ class CleanState:
         labs = split_store.load_state(spark, directory, "labels").orderBy("label_id").collect()
         return cls(settings=settings, stop_words=word_lists(sw),
                    frequent=tuple((r["token"], int(r["n"])) for r in fw),
-                   labels=tuple(r["label"] for r in labs))
+                   labels=tuple(r["label"] for r in labs),
+                   lexicon=None if settings.keep_tags is None else tag_lexicon(split_store.load_state(spark, directory, "word_tags")),
+                   word_forms=word_form_table(split_store.load_state(spark, directory, "word_forms")) if settings.map_word_forms else None)
 
 
 def stop_word_lists(stop_words: DataFrame | None) -> dict[str, tuple[str, ...]]:
@@ -84,12 +86,16 @@ def tokens_before_frequent(text: Column, lang: Column, state: CleanState) -> Col
     s = state.settings
     toks = split_tokens(base_clean(text, s.number_placeholder))
     toks = remove_stop_words(toks, lang, state.stop_words)
-    if s.keep_tags is not None and state.lexicon is not None:
+    if s.keep_tags is not None:
+        if state.lexicon is None:
+            raise ValueError("keep_tags needs the word_tags table")
         toks = keep_tagged(toks, pos_tags(toks, lang, state.lexicon), s.keep_tags)
+    if s.map_word_forms:
+        if state.word_forms is None:
+            raise ValueError("map_word_forms needs the word_forms table")
+        toks = map_word_forms(toks, lang, state.word_forms)
     if s.fold_accents:
         toks = F.filter(F.transform(toks, lambda t: fold_accents(t)), lambda t: t != "")
-    if s.map_word_forms and state.word_forms is not None:
-        toks = map_word_forms(toks, lang, state.word_forms)
     return toks
 
 
@@ -137,25 +143,31 @@ def apply_clean_state(df: DataFrame, state: CleanState, *, clean_test: bool = Fa
 
 
 def clean_splits(raw: DataFrame, stop_words: DataFrame | None, settings: CleanSettings = CleanSettings(),
-                 *, clean_test: bool = False, state: CleanState | None = None) -> tuple[DataFrame, CleanState]:
+                 *, clean_test: bool = False, state: CleanState | None = None, word_tags: DataFrame | None = None,
+                 word_forms: DataFrame | None = None) -> tuple[DataFrame, CleanState]:
     """Split and clean without saving: (rows with split, cleaned text and
-    label_id, fitted state)."""
+    label_id, fitted state).  The settings ``keep_tags`` and ``map_word_forms``
+    need their tables and raise without them."""
     staged = with_split(raw, settings)
     if state is None:
-        base = CleanState(settings=settings, stop_words=stop_word_lists(stop_words))
+        base = CleanState(settings=settings, stop_words=stop_word_lists(stop_words),
+                          lexicon=None if word_tags is None else tag_lexicon(word_tags),
+                          word_forms=None if word_forms is None else word_form_table(word_forms))
         state = fit_clean_state(staged.where(F.col("split") == "train"), base)
     return apply_clean_state(staged, state, clean_test=clean_test), state
 
 
 def clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
-                 settings: CleanSettings = CleanSettings(), *, source: str = "") -> DataFrame:
+                 settings: CleanSettings = CleanSettings(), *, source: str = "", word_tags: DataFrame | None = None,
+                 word_forms: DataFrame | None = None) -> DataFrame:
     """Split, fit on train, clean train and val, keep test raw, encode labels,
     save the three splits with the fitted state and a completion marker, and
     return the saved rows read back."""
     spark = raw.sparkSession
-    rows, state = clean_splits(raw, stop_words, settings)
+    rows, state = clean_splits(raw, stop_words, settings, word_tags=word_tags, word_forms=word_forms)
+    options = {name: df for name, df in (("word_tags", word_tags), ("word_forms", word_forms)) if df is not None}
     out = rows.select(*OUTPUT_COLUMNS)
-    split_store.save_splits(out, directory, run_settings(settings, source), state=state.tables(spark))
+    split_store.save_splits(out, directory, run_settings(settings, source), state=state.tables(spark) | options)
     return load_corpus(spark, directory)
 
 

@@ -155,6 +155,7 @@ def csv_records(text: str):
 
 CSV_PARSED_SCHEMA = ("object_name string, rec_id bigint, doc_key string, lang string, text string, "
                      "label string, raw string, good boolean")
+MAX_INTEGER_CHARS = 100  # more are malformed, however many zeros lead
 _INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
@@ -168,7 +169,8 @@ def _parse_csv_objects(batches):
             for fields, quoted, raw in records:
                 values = [f if (f or q) else None for f, q in zip(fields, quoted)]
                 rec = values[0] if values else None
-                ok = (len(values) == 5 and rec is not None and _INTEGER.fullmatch(rec) is not None
+                ok = (len(values) == 5 and rec is not None and len(rec) <= MAX_INTEGER_CHARS
+                      and _INTEGER.fullmatch(rec) is not None
                       and -(2 ** 63) <= int(rec) < 2 ** 63)
                 if ok:
                     out.append((name, int(rec), *values[1:], None, True))

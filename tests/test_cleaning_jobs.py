@@ -9,8 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lexforge.config import CleanSettings
 from lexforge.functions import text as T
 from lexforge.jobs import corpus_jobs, text_jobs
+from lexforge.plans.cleaning import clean_splits
 from tests import reference as ref
 from tests.conftest import same_rows
 
@@ -117,6 +119,10 @@ EDGE_CASES = [
     (T.strip_html, '<p>a<br>b</p><script>var t="</p>";x()</script>', " a b  "),
     (T.strip_html, "1 < 2 &amp;lt; <!-- c > d -->3", "1 < 2 &lt;  3"),
     (T.strip_html, "&#39;&#x41;&nbsp;&copy;&ampx;&foo;", "'A ©&ampx;&foo;"),
+    (T.strip_html, "&#" + "9" * 5000 + ";&#x110000;&#0000065;", "\ufffd\ufffdA"),
+    (T.strip_html, "<a " * 300_000, "<a " * 300_000),
+    (T.strip_html, "<!--a>" * 100_000 + "x", " " * 100_000 + "x"),
+    (T.strip_html, "<SCRIPT>a<b>c", " a c"),
     (T.remove_punctuation, "¿qué? $5 l'eau", " qué   5 l eau"),
     (T.handle_numbers, "a1b 3.14", "a b  . "),
     (T.collapse_whitespace, "\ta  b\n", "a b"),
@@ -150,3 +156,14 @@ def test_subsequence_predicate(spark, pattern, text, want):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(T.is_subsequence("t", pattern)).first()[0] is want
     assert ref.subsequence(pattern, text) is want
+
+
+def test_optional_steps_need_their_tables_and_change_the_text(spark, sf0001):
+    raw, stop = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("raw_records", "stop_words"))
+    for settings in (CleanSettings(keep_tags=("VERB",)), CleanSettings(map_word_forms=True)):
+        with pytest.raises(ValueError):
+            clean_splits(raw, stop, settings)
+    plain = corpus_jobs.clean_corpus(spark, sf0001).where("split = 'train'").select("rec_id", "text")
+    options = corpus_jobs.clean_corpus_with_options(spark, sf0001)
+    assert options.count() == raw.count()
+    assert options.where("split = 'train'").select("rec_id", "text").exceptAll(plain).count() > 0
