@@ -88,11 +88,9 @@ class ByteBpe:
         """Ids of one piece, given as Latin-1 characters of its bytes."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        lengths: list[list[int]] = [[] for _ in piece]  # of the tokens that start here
+        lengths: list[list[int]] = [[] for _ in piece]  # of the tokens that start here, shortest first
         for end, size in self.automaton.iter(piece):
             lengths[end - size + 1].append(size)
-        for sizes in lengths:
-            sizes.sort()
         chosen: list[str] = []
         dead = [False] * (len(piece) + 1)
         at = 0
