@@ -54,6 +54,15 @@ def test_large_copy_counts_expand_in_chunks(spark):
     assert {r.k: (r.c, r.m) for r in got.collect()} == {"a": (10, 9), "b": (3, 2)}
 
 
+def test_rebalancing_takes_many_classes_and_very_unequal_ones(spark):
+    many = spark.range(20_000).selectExpr("id AS rec_id", "CAST(id % 1000 AS INT) AS label_id").where("rec_id >= 500")
+    sizes = L.rebalance_under(many).groupBy("label_id").count().select("count").distinct().collect()
+    assert [r[0] for r in sizes] == [19]
+    unequal = spark.range(70_001).selectExpr("id AS rec_id", "CAST(id = 0 AS INT) AS label_id")
+    sizes = L.rebalance_over(unequal).groupBy("label_id").agg(F.count("*"), F.countDistinct("rec_id", "copy_idx"))
+    assert sorted(tuple(r) for r in sizes.collect()) == [(0, 70_000, 70_000), (1, 70_000, 70_000)]
+
+
 def test_batches_of_70_rows(spark):
     df = spark.createDataFrame([(i, i) for i in range(70)], "rec_id long, position long")
     sizes = Counter(r.batch_id for r in batch_columns(df, 32).collect())
