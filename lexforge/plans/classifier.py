@@ -46,6 +46,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def train_and_score(corpus: DataFrame, out_dir: str) -> DataFrame:
     """Fit on train, save the model and val accuracy under ``out_dir``, and
     return val predictions."""
+    out_dir = files.qualified(out_dir)
     model = fit_classifier(corpus.where(F.col("split") == "train"))
     model.write().overwrite().save(f"{out_dir}/model")
     preds = predict(model, corpus.where(F.col("split") == "val"))

@@ -9,10 +9,24 @@ from __future__ import annotations
 import posixpath
 
 from pyarrow import fs as pafs
+from pyspark import SparkContext
+
+
+def qualified(path: str) -> str:
+    """``path`` as Spark resolves it: without a scheme it lies on Spark's default filesystem.
+
+    For use on the driver, where a path is shared between Spark and the helpers here."""
+    sc = SparkContext._active_spark_context
+    if sc is None or path.startswith("file:") or "://" in path:
+        return path.rstrip("/")
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The filesystem and in-filesystem path of a URI or local path."""
+    if uri.startswith(("s3a://", "s3n://")):  # Spark's names for S3
+        uri = "s3" + uri[3:]
     if "://" not in uri and not uri.startswith("file:"):
         return pafs.LocalFileSystem(), posixpath.abspath(uri)
     if uri.startswith("file:") and not uri.startswith("file://"):

@@ -32,7 +32,7 @@ class IncompleteSplitsError(RuntimeError):
 
 
 def _marker_uri(directory: str) -> str:
-    return f"{directory.rstrip('/')}/{MARKER}"
+    return f"{files.qualified(directory)}/{MARKER}"
 
 
 def read_marker(directory: str) -> dict | None:
@@ -58,11 +58,11 @@ def save_splits(df: DataFrame, directory: str, settings: dict, *, split: str = "
                 state: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write ``df`` as one folder per split, fitted state tables beside them,
     and the completion marker last.  Returns (split, rows) read back."""
-    directory = directory.rstrip("/")
+    directory = files.qualified(directory)
     files.make_dirs(directory)
     files.write_bytes(_marker_uri(directory), json.dumps({"complete": False}).encode("utf-8"))
     data_schema = StructType([f for f in df.schema.fields if f.name != split])
-    (df.write.mode("overwrite").partitionBy(split).parquet(f"{directory}/splits"))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(split).parquet(f"{directory}/splits"))
     for name, table in (state or {}).items():
         table.coalesce(1).write.mode("overwrite").parquet(f"{directory}/state/{name}")
     spark = df.sparkSession
@@ -101,7 +101,7 @@ def load_splits(spark: SparkSession, directory: str) -> DataFrame:
 
     Raises ``IncompleteSplitsError`` when the marker is missing or incomplete, or
     when a split that had rows has no folder."""
-    directory = directory.rstrip("/")
+    directory = files.qualified(directory)
     m = read_marker(directory)
     if not m or m.get("complete") is not True:
         raise IncompleteSplitsError(f"no complete marker in {directory}")
