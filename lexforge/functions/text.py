@@ -3,14 +3,14 @@
 Each function maps a string ``Column`` to a string ``Column`` (or to a token
 array) with built-in Spark expressions, so the work stays in the JVM and inside
 whole-stage code generation.  NULL input gives NULL output; no step drops rows.
-Only markup removal and character-reference decoding run in Python, as one
-vectorized Arrow UDF: Spark has no HTML unescape function, and a regular
-expression takes quadratic time on unclosed markup.
+Markup removal with character-reference decoding, and accent folding, run in
+Python as vectorized Arrow UDFs: Spark has no HTML unescape function and no
+Unicode normalization, and a regular expression takes quadratic time on
+unclosed markup.
 """
 
 from __future__ import annotations
 
-import functools
 import html
 import html.entities
 import re
@@ -134,58 +134,23 @@ def normalize_lang(c: Column | str) -> Column:
     return F.when(v != "", v)
 
 
-@functools.lru_cache(maxsize=1)
-def accent_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Per-character accent folding derived from the Unicode database.
+def fold_accents_py(text: str | None) -> str | None:
+    """Decompose, drop combining marks (Mn), recompose, and write ß as ss (plain Python)."""
+    if text is None or text.isascii():
+        return text
+    kept = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+    return unicodedata.normalize("NFC", kept).replace("ß", "ss")
 
-    For every character with a canonical decomposition, the result of
-    decomposing it, dropping combining marks (Mn) and recomposing.  Returns the
-    one-to-one pairs as two translate strings (characters that fold to nothing
-    come last in the source string, so translate deletes them) and the few
-    characters that fold to several characters.
-    """
-    src, dst, deleted, multi = [], [], [], []
-    for cp in range(0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        dec = unicodedata.decomposition(ch)
-        if not dec or dec.startswith("<"):
-            continue
-        nfd = unicodedata.normalize("NFD", ch)
-        folded = unicodedata.normalize(
-            "NFC", "".join(x for x in nfd if unicodedata.category(x) != "Mn")
-        )
-        if folded == ch:
-            continue
-        if len(folded) == 1:
-            src.append(ch)
-            dst.append(folded)
-        elif not folded:
-            deleted.append(ch)
-        else:
-            multi.append((ch, folded))
-    return "".join(src + deleted), "".join(dst), tuple(multi)
+
+@pandas_udf(StringType())
+def _fold_accents_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(fold_accents_py, na_action="ignore")
 
 
 def fold_accents(c: Column | str) -> Column:
     """Remove accents and other combining marks; write ß as ss; keep case."""
-    src, dst, multi = accent_table()
-    out = _col(c)
-    for ch, folded in multi:
-        out = F.replace(out, F.lit(ch), F.lit(folded))
-    out = F.translate(out, src, dst)
-    out = F.regexp_replace(out, r"\p{Mn}", "")
-    return F.replace(out, F.lit("ß"), F.lit("ss"))
-
-
-def fold_accents_py(text: str | None) -> str | None:
-    """Reference definition of accent folding, for tests."""
-    if text is None:
-        return None
-    nfd = unicodedata.normalize("NFD", text)
-    kept = "".join(x for x in nfd if unicodedata.category(x) != "Mn")
-    return unicodedata.normalize("NFC", kept).replace("ß", "ss")
+    ensure_importable()
+    return _fold_accents_udf(_col(c))
 
 
 def split_tokens(c: Column | str) -> Column:

@@ -14,11 +14,13 @@ their raw text.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexforge import __version__
 from lexforge.config import CleanSettings
 from lexforge.functions.text import (base_clean, fold_accents, join_tokens, normalize_lang,
                                      split_tokens, wrap_markers)
@@ -95,7 +97,7 @@ def tokens_before_frequent(text: Column, lang: Column, state: CleanState) -> Col
             raise ValueError("map_word_forms needs the word_forms table")
         toks = map_word_forms(toks, lang, state.word_forms)
     if s.fold_accents:
-        toks = F.filter(F.transform(toks, lambda t: fold_accents(t)), lambda t: t != "")
+        toks = split_tokens(fold_accents(join_tokens(toks)))
     return toks
 
 
@@ -159,20 +161,29 @@ def clean_splits(raw: DataFrame, stop_words: DataFrame | None, settings: CleanSe
 
 def clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
                  settings: CleanSettings = CleanSettings(), *, source: str = "", word_tags: DataFrame | None = None,
-                 word_forms: DataFrame | None = None) -> DataFrame:
+                 word_forms: DataFrame | None = None, inputs: str = "") -> DataFrame:
     """Split, fit on train, clean train and val, keep test raw, encode labels,
     save the three splits with the fitted state and a completion marker, and
-    return the saved rows read back."""
+    return the saved rows read back.  The marker records ``inputs``, a digest of
+    the input rows."""
     spark = raw.sparkSession
     rows, state = clean_splits(raw, stop_words, settings, word_tags=word_tags, word_forms=word_forms)
     options = {name: df for name, df in (("word_tags", word_tags), ("word_forms", word_forms)) if df is not None}
     out = rows.select(*OUTPUT_COLUMNS)
-    split_store.save_splits(out, directory, run_settings(settings, source), state=state.tables(spark) | options)
+    split_store.save_splits(out, directory, run_settings(settings, source, inputs), state=state.tables(spark) | options)
     return load_corpus(spark, directory)
 
 
-def run_settings(settings: CleanSettings, source: str) -> dict:
-    return {"clean": json.loads(settings.to_json()), "source": source}
+def run_settings(settings: CleanSettings, source: str, inputs: str = "") -> dict:
+    """What a saved run depends on: settings, input and the version of this package."""
+    return {"clean": json.loads(settings.to_json()), "source": source, "inputs": inputs, "version": __version__}
+
+
+def content_digest(df: DataFrame, columns: Sequence[str]) -> str:
+    """A digest of all rows, whatever their order and partitioning."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(38,0)")) for salt in (1, 2)]
+    return "/".join(str(v) for v in df.agg(F.count(F.lit(1)), *sums).first())
 
 
 def load_corpus(spark: SparkSession, directory: str) -> DataFrame:
@@ -182,9 +193,12 @@ def load_corpus(spark: SparkSession, directory: str) -> DataFrame:
 def load_or_clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
                          settings: CleanSettings = CleanSettings(), *, source: str = "",
                          force: bool = False) -> tuple[DataFrame, bool]:
-    """Reuse a complete earlier run with the same settings unless ``force``;
-    otherwise rebuild.  Returns (rows, rebuilt)."""
+    """Reuse a complete earlier run with the same settings on the same rows unless
+    ``force``; otherwise rebuild.  Returns (rows, rebuilt)."""
     spark = raw.sparkSession
-    if not force and split_store.is_complete(directory, run_settings(settings, source)):
+    inputs = content_digest(raw, ("rec_id", "doc_key", "text", "lang", "label"))
+    if stop_words is not None:
+        inputs += " " + content_digest(stop_words, ("lang", "word"))
+    if not force and split_store.is_complete(directory, run_settings(settings, source, inputs)):
         return load_corpus(spark, directory), False
-    return clean_corpus(raw, stop_words, directory, settings, source=source), True
+    return clean_corpus(raw, stop_words, directory, settings, source=source, inputs=inputs), True

@@ -79,6 +79,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
-    """A folder path under the shared root that is the same for the same key."""
+    """A folder path that is the same for the same key, also in later applications.
+
+    Spark's own checkpoint folder is new in each application, so this one lies beside it
+    in the configured folder."""
     digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/lexforge/{name}-{digest}"
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/lexforge/{name}-{digest}"

@@ -133,6 +133,7 @@ EDGE_CASES = [
     (T.add_special_tokens, "", "<start> <end>"),
     (T.lowercase, "İÉÄЁ", "i̇éäё"),
     (T.fold_accents, "éèêñüãçйёıøłß É", "eeenuacиеıøłss E"),
+    (T.fold_accents, "\u1112\u1161\u11ab e\u0301", "\ud55c e"),
 ]
 
 

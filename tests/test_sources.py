@@ -63,6 +63,10 @@ def test_load_or_clean_reuses_then_rebuilds(spark, sf0001, tmp_path):
     second, rebuilt = C.load_or_clean_corpus(raw, stop, target, source="a")
     assert not rebuilt
     assert rows_of(first) == rows_of(second)
+    changed = raw.withColumn("text", F.when(F.col("rec_id") != raw.first().rec_id, F.col("text")))
+    third, rebuilt = C.load_or_clean_corpus(changed, stop, target, source="a")
+    assert rebuilt
+    assert rows_of(third) == rows_of(C.clean_splits(changed, stop)[0].select(*C.OUTPUT_COLUMNS))
     _, rebuilt = C.load_or_clean_corpus(raw, stop, target, CleanSettings(frequent_k=3), source="a")
     assert rebuilt
     _, rebuilt = C.load_or_clean_corpus(raw, stop, target, CleanSettings(frequent_k=3), source="a", force=True)
