@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,10 +26,13 @@ from pyspark.sql import functions as F
 
 from lexforge.session import ensure_importable
 
+# What \s matches in the split pattern.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space followed by anything else: pieces never span the start of white space.
-_CHUNKS = regex.compile(r"\s*\S+|\s+")
+_CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _PIECES = regex.compile(SPLIT_PATTERN)
+NO_RANK = 1 << 62
 MAX_REMEMBERED = 400_000
 MAX_REMEMBERED_CHARS = 64
 
@@ -59,55 +64,71 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in ranks.items()}
+        if not all(chr(byte) in self.ranks for byte in range(256)):
+            raise ValueError("the rank table lacks single bytes")
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
-            self.automaton.add_word(token, len(token))
+            self.automaton.add_word(token, token)
         self.automaton.make_automaton()
         self.neighbours: dict[tuple[str, str], bool] = {}
+        self.prefixes: dict[str, str] = {}
         self.chunks = _Remembered(self._encode_chunk)
 
-    def _merged(self, left: str, right: str) -> list[str]:
-        """The two tokens' characters after all merges, lowest rank first."""
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, lowest rank first, ends with these two tokens."""
         parts = list(left + right)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 62), i) for i in range(len(parts) - 1))
-            if rank == 1 << 62:
-                break
+        ranks = [self.ranks.get(a + b, NO_RANK) for a, b in pairwise(parts)]
+        border = len(left) - 1  # the last part of ``left``
+        while (rank := min(ranks, default=NO_RANK)) < NO_RANK:
+            at = ranks.index(rank)
+            if at == border:
+                return False
+            border -= at < border
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            del ranks[at]
+            if at:
+                ranks[at - 1] = self.ranks.get(parts[at - 1] + parts[at], NO_RANK)
+            if at < len(ranks):
+                ranks[at] = self.ranks.get(parts[at] + parts[at + 1], NO_RANK)
+        return len(parts) == 2
 
     def _compatible(self, left: str, right: str) -> bool:
         known = self.neighbours.get((left, right))
         if known is None:
             if len(self.neighbours) >= 4 * MAX_REMEMBERED:
                 self.neighbours.clear()
-            known = self.neighbours[left, right] = self._merged(left, right) == [left, right]
+            known = self.neighbours[left, right] = self._stay_apart(left, right)
+        return known
+
+    def _shorter(self, token: str) -> str:
+        """The next shorter token that ``token`` starts with; empty if there is none."""
+        known = self.prefixes.get(token)
+        if known is None:
+            known = self.prefixes[token] = next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), "")
         return known
 
     def _encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece, given as Latin-1 characters of its bytes."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        lengths: list[list[int]] = [[] for _ in piece]  # of the tokens that start here, shortest first
-        for end, size in self.automaton.iter(piece):
-            lengths[end - size + 1].append(size)
         chosen: list[str] = []
-        dead = [False] * (len(piece) + 1)
+        dead: set[int] = set()
         at = 0
+        longest = self.automaton.iter_long(piece)
         while at < len(piece):
-            while lengths[at]:
-                end = at + lengths[at].pop()
-                if not dead[end]:
-                    token = piece[at:end]
-                    if not chosen or self._compatible(chosen[-1], token):
-                        chosen.append(token)
-                        at = end
-                        break
-            else:
-                if not chosen:
-                    raise ValueError("the rank table lacks single bytes")
-                dead[at] = True
-                at -= len(chosen.pop())
+            last, token = next(longest)
+            while True:
+                while token and (at + len(token) in dead or chosen and not self._compatible(chosen[-1], token)):
+                    token = self._shorter(token)
+                if token:
+                    break
+                dead.add(at)
+                token = chosen.pop()
+                at -= len(token)
+            chosen.append(token)
+            at += len(token)
+            if at != last + 1:
+                longest = self.automaton.iter_long(piece, at)
         return [self.ranks[token] for token in chosen]
 
     def _encode_chunk(self, chunk: str) -> bytes:

@@ -8,14 +8,13 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-from lexforge.llm.bpe import read_ranks
+from lexforge.llm.bpe import SPACE, read_ranks
 
 # The usual split pattern without its look-ahead, which slows matching several times.
 # What the look-ahead does, leaving the last white space of a run to the next word, is
 # done by cutting the text there first.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN = re.compile(f"[{_SPACE}]{{2,}}(?=[^{_SPACE}])")
+_RUN = re.compile(f"[{SPACE}]{{2,}}(?=[^{SPACE}])")
 
 
 @lru_cache(maxsize=1)
