@@ -5,14 +5,19 @@ Each job takes a Spark session and the folder holding the input tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexforge.config import CleanSettings
 from lexforge.operators import requests as R
 from lexforge.plans import classifier as M
 from lexforge.plans import cleaning as C
 from lexforge.session import fresh_dir, table
 from lexforge.sources import objects as O
 from lexforge.jobs.corpus_jobs import ensure_corpus
+from lexforge.jobs.text_jobs import raw_records
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs below
@@ -102,8 +107,25 @@ def object_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.roundtrip_check(objects, report, O.download_objects(spark, root))
 
 
+def _classifier_dir(corpus_dir: str) -> str:
+    """A new folder beside a saved corpus, for one trained classifier."""
+    return f"{corpus_dir}-classifier-{uuid.uuid4().hex[:12]}"
+
+
 def train_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the cleaned, label-encoded train split; predict val labels."""
     directory = ensure_corpus(spark, data_dir)
-    corpus = C.load_corpus(spark, directory)
-    return M.train_and_score(corpus, fresh_dir(spark, "classifier"))
+    return M.train_and_score(C.load_corpus(spark, directory), _classifier_dir(directory))
+
+
+def evaluate_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality per class on the test split, which neither cleaning nor training has seen.
+
+    Test text is saved raw, so it is cleaned here with the state fitted on train."""
+    directory = ensure_corpus(spark, data_dir)
+    out_dir = _classifier_dir(directory)
+    M.train_and_score(C.load_corpus(spark, directory), out_dir)
+    settings = CleanSettings()
+    state = C.CleanState.load(spark, directory, settings)
+    test = C.with_split(raw_records(spark, data_dir), settings).where(F.col("split") == "test")
+    return M.evaluate_saved(C.apply_clean_state(test, state, clean_test=True), state.label_df(spark), out_dir)

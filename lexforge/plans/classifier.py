@@ -55,3 +55,26 @@ def train_and_score(corpus: DataFrame, out_dir: str) -> DataFrame:
     files.write_bytes(f"{out_dir}/val_accuracy.json",
                       json.dumps({"val_rows": acc["n"], "accuracy": acc["a"]}).encode("utf-8"))
     return preds
+
+
+def score_classes(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality per fitted class of (label_id, predicted_id) rows: support, rows given the
+    class, rows right on both, precision, recall and F1.  A measure whose divisor is zero
+    is NULL.  ``labels`` holds one (label, label_id) row per class."""
+    right = F.col("label_id") == F.col("predicted_id")
+    sides = F.array(F.struct(F.col("label_id").alias("id"), F.lit(1).alias("is"), F.lit(0).alias("given"), right.cast("int").alias("right")),
+                    F.struct(F.col("predicted_id").alias("id"), F.lit(0).alias("is"), F.lit(1).alias("given"), F.lit(0).alias("right")))
+    counts = (predictions.select(F.explode(sides).alias("s")).groupBy(F.col("s.id").alias("label_id"))
+              .agg(F.sum("s.is").alias("support"), F.sum("s.given").alias("predicted"), F.sum("s.right").alias("correct")))
+    return (labels.join(counts, "label_id", "left").na.fill(0, ["support", "predicted", "correct"])
+            .select("label_id", "label", "support", "predicted", "correct",
+                    F.try_divide("correct", "predicted").alias("precision"), F.try_divide("correct", "support").alias("recall"),
+                    F.try_divide(2 * F.col("correct"), F.col("support") + F.col("predicted")).alias("f1")))
+
+
+def evaluate_saved(test: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+    """Quality per class of the model that ``train_and_score`` saved under ``out_dir``,
+    on cleaned test rows; the predictions are written beside the model."""
+    out_dir = files.qualified(out_dir)
+    predict(PipelineModel.load(f"{out_dir}/model"), test).write.parquet(f"{out_dir}/test_predictions")
+    return score_classes(test.sparkSession.read.parquet(f"{out_dir}/test_predictions"), labels)
