@@ -46,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in fixed-length training sequences."""
-    return packing.pack_documents(docs, rank_file("byte_bpe_50k.tiktoken"))
+    """Place the token ids of all documents in fixed-length training sequences."""
+    return packing.pack_documents(docs, rank_file("byte_bpe_50k.tiktoken"), keep_ids=True)
 
 
 STAGES = [

@@ -177,16 +177,20 @@ def pack_documents(docs: DataFrame, ranks_file: bytes, id_col: str = "doc_id", t
     """Pack every whole text into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset`` and, with ``keep_ids``, ``ids``.  ``start`` counts the
-    document's ids before the piece, ``offset`` those before it in its sequence.  A
-    NULL or empty text is the end id alone.  Repeated rows are packed each; other
-    columns are ignored; an empty table gives an empty result."""
-    pieces = staged(document_pieces(docs, ranks_file, id_col, text_col, capacity, end_id, keep_ids), "pieces")
+    sequence_id, offset`` and, with ``keep_ids``, ``ids`` (binary, little-endian uint32).
+    ``start`` counts the document's ids before the piece, ``offset`` those before it in
+    its sequence.  A NULL or empty text is the end id alone.  Repeated rows are packed
+    each; other columns are ignored; an empty table gives an empty result."""
+    pieces = document_pieces(docs, ranks_file, id_col, text_col, capacity, end_id, keep_ids)
+    columns = [*pieces.columns, "sequence_id", "offset"]
+    if keep_ids:  # Blocks hold many pieces in one row: ids stay out of them and are joined to the places by this key.
+        pieces = pieces.withColumn("key", F.monotonically_increasing_id())
+    pieces = staged(pieces, "pieces")
     full = (pieces.where(F.col("length") == capacity)
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
     rest = pieces.where(F.col("length") < capacity)
     blocks = max(1, -(-rest.count() // BLOCK_PIECES))
-    fields = [c for c in pieces.columns if c != "length"]
+    fields = [c for c in pieces.columns if c not in ("length", "ids")]
     dealt = staged(
         rest.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
         .groupBy("block").agg(F.collect_list(F.struct("length", *fields)).alias("items")), "blocks")
@@ -218,5 +222,6 @@ def pack_documents(docs: DataFrame, ranks_file: bytes, id_col: str = "doc_id", t
               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - length")
     packed = placed.withColumn("offset", F.expr(before)).withColumn(
         "sequence_id", F.col("block") * F.lit(BLOCK_PIECES * 1024) + F.col("bin"))
-    columns = [*pieces.columns, "sequence_id", "offset"]
+    if keep_ids:
+        packed = packed.join(rest.select("key", "ids"), "key")
     return full.select(columns).unionByName(packed.select(columns))

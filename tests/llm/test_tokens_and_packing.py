@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lexforge.llm import packing
 from lexforge.llm.bpe import SPLIT_PATTERN, ByteBpe, encode_documents, read_ranks
 from lexforge.llm.token_files import count_tokens
@@ -89,6 +90,21 @@ def test_packed_documents(spark, data_root, source):
         assert len(sequences) <= 1.01 * packing.fewest_bins(np.array([r.length for r in got]), 1024) + 1
 
 
+def test_sequences_can_be_built_from_the_pipeline_result(spark, data_root):
+    rows, want = odd_rows(), Counter()
+    for i, text in rows:
+        ids = [*LIBRARY.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range((len(ids) - 1) % 1024 + 1, len(ids) + 1, 1024)]
+        want.update((i, start, tuple(ids[start:end])) for start, end in zip(cuts, cuts[1:]))
+    sequences, places = defaultdict(list), []
+    for r in sorted(corpus_pipeline.pack_sequences(spark, frame(spark, rows), data_root).collect(), key=lambda r: r.offset):
+        assert len(sequences[r.sequence_id]) == r.offset
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+        places.append(r)
+    assert max(map(len, sequences.values())) <= 1024
+    assert Counter((r.doc_id, r.start, tuple(sequences[r.sequence_id][r.offset:r.offset + r.length])) for r in places) == want
+
+
 def test_evolution_fills_bins_that_best_fit_leaves_open():
     rng = np.random.default_rng(1)
     lengths = []
