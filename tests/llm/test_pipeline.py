@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import corpus_pipeline
+from tests.llm.documents import frame, prose
 
 
 def test_each_stage_keeps_the_columns_and_only_drops_what_it_should(spark, data_root):
@@ -22,3 +26,11 @@ def test_each_stage_keeps_the_columns_and_only_drops_what_it_should(spark, data_
         elif n in (1, 3):
             assert docs.count() == before.count()
     assert {r.doc_id for r in docs.select("doc_id").collect()} == {r.doc_id for r in before.select("doc_id").collect()}
+
+
+def test_one_row_stays_of_near_duplicates_with_repeated_or_missing_ids(spark, data_root):
+    rng = random.Random(7)
+    a, b, c, d = (prose(rng, 200) for _ in range(4))
+    rows = [(5, a), (5, a), (3, b), (None, b), (9, b + " end"), (None, c), (None, c), (None, c), (5, d), (None, None), (None, None)]
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, rows), data_root).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter([(5, a), (3, b), (None, c), (5, d), (None, None), (None, None)])
