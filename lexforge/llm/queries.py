@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexforge.llm import bpe, exact_dedup, line_dedup, near_dedup, packing, quality, repeated_passages, secret_scan, vector_graph
+from lexforge.llm import (
+    alignment, bpe, collocations, exact_dedup, line_dedup, near_dedup, packing, quality, repeated_passages, secret_scan, sharding,
+    vector_graph)
 from lexforge.session import fresh_dir, table
 from lexforge.sources.files import read_bytes
 
@@ -78,3 +80,22 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are nearly the same."""
     return near_dedup.near_duplicates(table(spark, data_dir, "documents"), shingle_words=NEAR_SHINGLE_WORDS, threshold=NEAR_THRESHOLD)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.align_documents(table(spark, data_dir, "documents"), rank_file("byte_bpe_50k.tiktoken"), rank_file("piece_bpe_32k.model"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shard and a place in it for every document, with shards of nearly equal size."""
+    slot_map = fresh_dir(spark, "slot-map")
+    sharding.create_map(spark, slot_map)
+    return sharding.shard_records(table(spark, data_dir, "documents"), slot_map).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than by chance."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
