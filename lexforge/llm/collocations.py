@@ -5,10 +5,10 @@ its piece of text ends.  Sums over shorter and shorter beginnings of these windo
 then give the counts of all shorter phrases, single words and the total.
 
 Nearly all long windows are rare, and would be shuffled for nothing.  A phrase can't be
-frequent if two neighbours in it aren't, so windows end at rare pairs of words too.  Which
-pairs are frequent is summed from hashes, which each batch of texts sends out once per
-pair; it gets back those that are frequent.  Hashes that collide keep a rare pair, and
-don't change any count.
+frequent if a word or two neighbours in it aren't, so windows end at rare words and rare
+pairs too.  Which ones are frequent is summed from hashes, which each batch of texts sends
+out once per word and pair; it gets back those that are frequent.  Hashes that collide keep
+something rare, and don't change any count.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 BATCH_BYTES = 16 << 20
-RANGE_PAIRS = 2_000_000  # pairs of words that are summed in one group
+RANGE_WORDS = 2_000_000  # at most so many words are asked for in one group, on average
 
 _WORD, _GAP, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -60,11 +60,13 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return words.dictionary, codes
 
 
-def pair_hashes(lang: str, words: pa.Array, codes: np.ndarray) -> np.ndarray:
-    """A hash for each word and the next one; 0 where either is missing."""
+def hashes(lang: str, words: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each distinct word (0 for none), and for each word in ``codes`` with the next one (0 if either is missing)."""
     seed = zlib.crc32(lang.encode())
-    own = np.array([0, *(xxhash.xxh3_64_intdigest(w.as_buffer(), seed) for w in words)], np.uint64)[codes]
-    return np.where((codes[:-1] > 0) & (codes[1:] > 0), mixed(own[:-1] * _SECOND + own[1:]) | np.uint64(1), np.uint64(0)).view(np.int64)
+    own = np.array([0, *(xxhash.xxh3_64_intdigest(w.as_buffer(), seed) | 1 for w in words)], np.uint64)
+    first, second = own[codes[:-1]], own[codes[1:]]
+    pairs = np.where((first > 0) & (second > 0), mixed(first * _SECOND + second), np.uint64(0))
+    return own.view(np.int64), pairs.view(np.int64)
 
 
 _BATCH = pa.schema([("batch", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.string())), ("codes", pa.list_(pa.int32()))])
@@ -88,12 +90,16 @@ def _batch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Ar
             yield row, row["words"].values, row["codes"].values.to_numpy()
 
 
-def _pairs_by_range(ranges: int, most: int):
-    """Each batch's distinct pairs of words and their counts, cut at even steps of the hash."""
+def _asked(ranges: int, most: int):
+    """Each batch's distinct words and pairs of words with their counts, cut at even steps of the hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, codes in _batch_rows(batches):
-            keys, times = np.unique(pair_hashes(row["lang"].as_py(), words, codes), return_counts=True)
-            keys, times = keys[keys != 0], np.minimum(times[keys != 0], most).astype(np.int32)
+            own, pairs = hashes(row["lang"].as_py(), words, codes)
+            keys, times = np.unique(pairs[pairs != 0], return_counts=True)
+            keys = np.append(keys, own[1:])
+            order = np.argsort(keys)
+            keys = keys[order]
+            times = np.minimum(np.append(times, np.bincount(codes, minlength=len(own))[1:])[order], most).astype(np.int32)
             cuts = np.linspace(-(2.0 ** 63), 2.0 ** 63, ranges + 1)[1:-1].astype(np.int64)
             at = np.concatenate([[0], np.searchsorted(keys, cuts), [len(keys)]])
             some = np.flatnonzero(np.diff(at))
@@ -121,16 +127,20 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each batch's longest windows, as columns w1 to w5 padded with ''."""
     for row, words, codes in _batch_rows(batches):
         frequent = row["keys"].values.to_numpy() if row["keys"].is_valid else np.empty(0, np.int64)
-        goes_on = np.append(np.isin(pair_hashes(row["lang"].as_py(), words, codes), frequent), False)
+        own, pairs = hashes(row["lang"].as_py(), words, codes)
+        goes_on = np.append(np.isin(pairs, frequent), False)
+        n = np.count_nonzero(codes)
+        codes = np.where(np.isin(own, frequent)[codes], codes, 0)
         window = [codes]
         for i in range(1, MAX_WORDS):
             # The next word, if the window has reached the word before it.
             window.append(np.where((window[-1] > 0) & np.append(goes_on[i - 1:], np.zeros(i - 1, bool)), np.append(codes[i:], np.zeros(i, np.int32)), 0))
         counted = pa.table(dict(zip(_COLUMNS, window))).filter(pc.field("w1") > 0).group_by(_COLUMNS, use_threads=False).aggregate([([], "count_all")])
         named = pa.concat_arrays([pa.array([""]), words])
-        columns = [pc.take(named, counted[c].combine_chunks()) for c in _COLUMNS]
-        yield pa.record_batch([pa.array([row["lang"].as_py()] * len(counted), pa.string()), *columns, counted["count_all"].combine_chunks()],
-                              names=["lang", *_COLUMNS, "n"])
+        # The last window is empty and stands for all rare words.
+        columns = [pc.take(named, pa.array(np.append(counted[c].to_numpy(), 0))) for c in _COLUMNS]
+        yield pa.record_batch([pa.array([row["lang"].as_py()] * (len(counted) + 1), pa.string()), *columns,
+                               np.append(counted["count_all"].to_numpy(), n - np.count_nonzero(codes))], names=["lang", *_COLUMNS, "n"])
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
@@ -140,8 +150,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ensure_importable(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     batches = staged(rows.mapInArrow(_encoded, "batch long, lang string, n long, words array<string>, codes array<int>"), "word-codes")
-    ranges = max(16, -(-(batches.agg(F.sum("n")).first()[0] or 0) // RANGE_PAIRS))
-    asked = batches.mapInArrow(_pairs_by_range(ranges, min_count), "range int, batch long, keys array<long>, times array<int>")
+    ranges = max(16, -(-(batches.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS))
+    asked = batches.mapInArrow(_asked(ranges, min_count), "range int, batch long, keys array<long>, times array<int>")
     told = (asked.groupBy("range").applyInArrow(_frequent(min_count), "batch long, keys array<long>")
             .groupBy("batch").agg(F.flatten(F.collect_list("keys")).alias("keys")))
     windows = (batches.join(told, "batch", "left").mapInArrow(_windows, ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long")
