@@ -5,10 +5,10 @@ its piece of text ends.  Sums over shorter and shorter beginnings of these windo
 then give the counts of all shorter phrases, single words and the total.
 
 Nearly all long windows are rare, and would be shuffled for nothing.  A phrase can't be
-frequent if a word or two neighbours in it aren't, so windows end at rare words and rare
-pairs too.  Which ones are frequent is summed from hashes, which each batch of texts sends
-out once per word and pair; it gets back those that are frequent.  Hashes that collide keep
-something rare, and don't change any count.
+frequent if a shorter one in it isn't, so a window also ends where it would hold a rare
+word, pair, or longer run.  Which runs are frequent is summed from hashes, size by size:
+each batch of texts sends out every run that is still open once, and gets back those that
+are frequent.  Hashes that collide keep something rare, and don't change any count.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from lexforge.session import ensure_importable
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-BATCH_BYTES = 16 << 20
-RANGE_WORDS = 2_000_000  # at most so many words are asked for in one group, on average
+BATCH_BYTES = 12 << 20
+RANGE_WORDS = 2_000_000  # words whose runs are summed in one group
 
 _WORD, _GAP, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -40,7 +40,7 @@ _KIND[[0x20, 0x09]] = _GAP
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SECOND = np.uint64(0xD6E8FEB86659FD93)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 _COLUMNS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 
 
@@ -60,13 +60,24 @@ def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return words.dictionary, codes
 
 
-def hashes(lang: str, words: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each distinct word (0 for none), and for each word in ``codes`` with the next one (0 if either is missing)."""
+def word_keys(lang: str, words: pa.Array) -> np.ndarray:
+    """A hash for each distinct word, after a 0 that stands for none."""
     seed = zlib.crc32(lang.encode())
-    own = np.array([0, *(xxhash.xxh3_64_intdigest(w.as_buffer(), seed) | 1 for w in words)], np.uint64)
-    first, second = own[codes[:-1]], own[codes[1:]]
-    pairs = np.where((first > 0) & (second > 0), mixed(first * _SECOND + second), np.uint64(0))
-    return own.view(np.int64), pairs.view(np.int64)
+    return np.array([0, *(xxhash.xxh3_64_intdigest(w.as_buffer(), seed) | 1 for w in words)], np.uint64)
+
+
+def ahead(codes: np.ndarray, i: int) -> np.ndarray:
+    """The code ``i`` places after each one, 0 beyond the end."""
+    return np.append(codes[i:], np.zeros(min(i, len(codes)), codes.dtype))
+
+
+def run_keys(own: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for the run of ``size`` words that starts at each place; 0 where it is cut short."""
+    total, whole = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+    for i in range(size):
+        word = own[ahead(codes, i)]
+        total, whole = total * _STEP + word, whole & (word > 0)
+    return np.where(whole, mixed(total), np.uint64(0))
 
 
 _BATCH = pa.schema([("batch", pa.int64()), ("lang", pa.string()), ("n", pa.int64()), ("words", pa.list_(pa.string())), ("codes", pa.list_(pa.int32()))])
@@ -90,23 +101,24 @@ def _batch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Ar
             yield row, row["words"].values, row["codes"].values.to_numpy()
 
 
-def _asked(ranges: int, most: int):
-    """Each batch's distinct words and pairs of words with their counts, cut at even steps of the hash."""
+def _asked(size: int, ranges: int, most: int):
+    """Each batch's distinct runs of ``size`` words with their counts, cut at even steps of the hash; with pairs, also its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, words, codes in _batch_rows(batches):
-            own, pairs = hashes(row["lang"].as_py(), words, codes)
-            keys, times = np.unique(pairs[pairs != 0], return_counts=True)
-            keys = np.append(keys, own[1:])
-            order = np.argsort(keys)
-            keys = keys[order]
-            times = np.minimum(np.append(times, np.bincount(codes, minlength=len(own))[1:])[order], most).astype(np.int32)
-            cuts = np.linspace(-(2.0 ** 63), 2.0 ** 63, ranges + 1)[1:-1].astype(np.int64)
+            own = word_keys(row["lang"].as_py(), words)
+            runs = run_keys(own, codes, size)
+            keys, times = np.unique(runs[runs != 0], return_counts=True)
+            if size == 2:
+                keys, times = np.append(keys, own[1:]), np.append(times, np.bincount(codes, minlength=len(own))[1:])
+                order = np.argsort(keys)
+                keys, times = keys[order], times[order]
+            cuts = np.linspace(0, 2.0 ** 64, ranges + 1)[1:-1].astype(np.uint64)
             at = np.concatenate([[0], np.searchsorted(keys, cuts), [len(keys)]])
             some = np.flatnonzero(np.diff(at))
             offsets = pa.array(np.append(at[some], len(keys)), pa.int32())
             yield pa.record_batch([pa.array(some, pa.int32()), pa.array(np.full(len(some), row["batch"].as_py())),
-                                   pa.ListArray.from_arrays(offsets, keys), pa.ListArray.from_arrays(offsets, times)],
-                                  names=["range", "batch", "keys", "times"])
+                                   pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
+                                   pa.ListArray.from_arrays(offsets, np.minimum(times, most).astype(np.int32))], names=["range", "batch", "keys", "times"])
     return run
 
 
@@ -123,24 +135,61 @@ def _frequent(least: int):
     return run
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each batch's longest windows, as columns w1 to w5 padded with ''."""
+def _narrowed(size: int):
+    """Close the windows that can't grow to ``size`` words, and keep the text that the others need.
+
+    Closed windows are codes of size - 1 words each, one after the other, with their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, words, codes in _batch_rows(batches):
+            frequent = row["keys"].values.to_numpy().view(np.uint64) if row["keys"].is_valid else np.empty(0, np.uint64)
+            own = word_keys(row["lang"].as_py(), words)
+            if size == 2:
+                codes = np.where(np.isin(own, frequent)[codes], codes, 0)
+            grows = np.isin(run_keys(own, codes, size), frequent)
+            closed, times = _counted_runs(codes, size - 1, ~grows)
+            # Text from the first to the last growing window of each stretch, and a 0.
+            place = np.flatnonzero(grows)
+            length = np.where(np.diff(place, append=-1) == 1, 1, size + 1)
+            step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+            kept = np.where(step < size, codes[np.minimum(np.repeat(place, length) + step, len(codes) - 1)] if len(place) else 0, 0)
+            yield _open_row(row, words, kept, closed, times)
+    return run
+
+
+def _counted_runs(codes: np.ndarray, size: int, where: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct whole runs of ``size`` codes that start at ``where``, and how often each does."""
+    names = _COLUMNS[:size]
+    runs = np.column_stack([ahead(codes, i) for i in range(size)])
+    runs = runs[where & (runs > 0).all(axis=1)]
+    counted = pa.table(dict(zip(names, runs.T))).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    return np.column_stack([counted[c].to_numpy() for c in names]).ravel(), counted["count_all"].to_numpy()
+
+
+_OPEN = pa.schema([*[_BATCH.field(c) for c in ("batch", "lang", "words", "codes")], ("closed", pa.list_(pa.int32())), ("times", pa.list_(pa.int64()))])
+_OPEN_SQL = "batch long, lang string, words array<string>, codes array<int>, closed array<int>, times array<long>"
+
+
+def _open_row(row: dict, words: pa.Array, codes: np.ndarray, closed: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    values = [row["batch"].as_py()], [row["lang"].as_py()], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), [codes], [closed], [times]
+    return pa.record_batch([pa.array(x, f.type) for x, f in zip(values, _OPEN)], schema=_OPEN)
+
+
+def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Close all windows that have the greatest size."""
     for row, words, codes in _batch_rows(batches):
-        frequent = row["keys"].values.to_numpy() if row["keys"].is_valid else np.empty(0, np.int64)
-        own, pairs = hashes(row["lang"].as_py(), words, codes)
-        goes_on = np.append(np.isin(pairs, frequent), False)
-        n = np.count_nonzero(codes)
-        codes = np.where(np.isin(own, frequent)[codes], codes, 0)
-        window = [codes]
-        for i in range(1, MAX_WORDS):
-            # The next word, if the window has reached the word before it.
-            window.append(np.where((window[-1] > 0) & np.append(goes_on[i - 1:], np.zeros(i - 1, bool)), np.append(codes[i:], np.zeros(i, np.int32)), 0))
-        counted = pa.table(dict(zip(_COLUMNS, window))).filter(pc.field("w1") > 0).group_by(_COLUMNS, use_threads=False).aggregate([([], "count_all")])
-        named = pa.concat_arrays([pa.array([""]), words])
-        # The last window is empty and stands for all rare words.
-        columns = [pc.take(named, pa.array(np.append(counted[c].to_numpy(), 0))) for c in _COLUMNS]
-        yield pa.record_batch([pa.array([row["lang"].as_py()] * (len(counted) + 1), pa.string()), *columns,
-                               np.append(counted["count_all"].to_numpy(), n - np.count_nonzero(codes))], names=["lang", *_COLUMNS, "n"])
+        yield _open_row(row, words, codes[:0], *_counted_runs(codes, MAX_WORDS, np.ones(len(codes), bool)))
+
+
+def _windows(size: int):
+    """Closed windows of ``size`` words as columns w1 to w5, padded with ''."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
+                codes = closed.to_numpy().reshape(-1, size) - 1
+                columns = [pc.take(words, pa.array(codes[:, k])) if k < size else pa.array([""] * len(codes), pa.string()) for k in range(MAX_WORDS)]
+                yield pa.record_batch([pa.array([batch.column("lang")[i].as_py()] * len(codes), pa.string()), *columns, times], names=["lang", *_COLUMNS, "n"])
+    return run
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
@@ -150,15 +199,26 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ensure_importable(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     batches = staged(rows.mapInArrow(_encoded, "batch long, lang string, n long, words array<string>, codes array<int>"), "word-codes")
+    totals = batches.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.array().cast("array<string>").alias("words"), "n")
     ranges = max(16, -(-(batches.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS))
-    asked = batches.mapInArrow(_asked(ranges, min_count), "range int, batch long, keys array<long>, times array<int>")
-    told = (asked.groupBy("range").applyInArrow(_frequent(min_count), "batch long, keys array<long>")
-            .groupBy("batch").agg(F.flatten(F.collect_list("keys")).alias("keys")))
-    windows = (batches.join(told, "batch", "left").mapInArrow(_windows, ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long")
-               .groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n")))
+
+    columns = ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long"
+    windows = None
+    for size in range(2, MAX_WORDS + 2):
+        if size <= MAX_WORDS:
+            asked = batches.select("batch", "lang", "words", "codes").mapInArrow(
+                _asked(size, ranges, min_count), "range int, batch long, keys array<long>, times array<int>")
+            told = (asked.groupBy("range").applyInArrow(_frequent(min_count), "batch long, keys array<long>")
+                    .groupBy("batch").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+            batches = staged(batches.select("batch", "lang", "words", "codes").join(told, "batch", "left").mapInArrow(_narrowed(size), _OPEN_SQL), "open-windows")
+        else:
+            batches = batches.mapInArrow(_longest, _OPEN_SQL)
+        closed = batches.select("lang", "words", "closed", "times").mapInArrow(_windows(size - 1), columns)
+        windows = closed if windows is None else windows.unionByName(closed)
+    counted = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n")).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*_COLUMNS), lambda w: w.isNotNull())
-    return (windows.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n")).select("lang", words.alias("words"), "n")
-            .where(F.col("lang").isNotNull() & ~F.array_contains("words", "") & ((F.size("words") == 0) | (F.col("n") >= min_count))))
+    return (counted.select("lang", words.alias("words"), "n")
+            .where((F.size("words") > 0) & ~F.array_contains("words", "") & (F.col("n") >= min_count)).unionByName(totals))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
