@@ -51,9 +51,10 @@ def _reference_value(m: re.Match) -> str:
     if name is not None:
         return html.entities.html5.get(name + ";", m.group(0))
     # Numeric references follow the HTML rules for invalid code points.
-    if len((m.group(2) or m.group(3)).lstrip("0")) > MAX_REFERENCE_DIGITS:
+    digits = (m.group(2) or m.group(3)).lstrip("0") or "0"
+    if len(digits) > MAX_REFERENCE_DIGITS:
         return "\ufffd"
-    return html.unescape(m.group(0))
+    return html.unescape(f"&#{'' if m.group(2) else 'x'}{digits};")
 
 
 def decode_references_py(text: str | None) -> str | None:

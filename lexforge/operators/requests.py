@@ -71,3 +71,31 @@ def request_arrival_lag(log: DataFrame, late_after_seconds: float = 15.0) -> Dat
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("_lag") > late_after_seconds, 1)).alias("late_requests"),
                  F.max("_lag").cast("double").alias("max_lag_seconds")))
+
+
+def latest_before(log: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """For each distinct ``received_at`` of ``log``: the latest ``ts`` of all rows that arrived strictly before.
+
+    ``earlier`` (received_at, latest, before) is one row of an earlier result, the last one, to
+    carry on from.  Returns ``received_at, latest`` (among rows of that very moment) and
+    ``before`` (NULL for the first).  Moments are compared within their second, seconds
+    within their day and days with each other, so that no task sorts more than a second's
+    moments, a day's seconds or all days."""
+    moments = log.select("received_at", F.col("ts").alias("latest"))
+    if earlier is not None:
+        all_before = earlier.select((F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")).alias("received_at"), F.col("before").alias("latest"))
+        moments = moments.unionByName(earlier.select("received_at", "latest")).unionByName(all_before)
+    micros = F.unix_micros("received_at")
+    moments = (moments.groupBy("received_at").agg(F.max("latest").alias("latest"))
+               .withColumn("_second", F.floor(micros / 1_000_000)).withColumn("_day", F.floor(micros / 86_400_000_000)))
+    seconds = moments.groupBy("_day", "_second").agg(F.max("latest").alias("latest"))
+    days = seconds.groupBy("_day").agg(F.max("latest").alias("latest"))
+
+    def before(df: DataFrame, order: str, name: str, *within: str) -> DataFrame:
+        frame = Window.partitionBy(*within or [F.lit(0)]).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.max("latest").over(frame))
+
+    return (before(moments, "received_at", "_m", "_day", "_second")
+            .join(before(seconds, "_second", "_s", "_day").drop("latest"), ["_day", "_second"])
+            .join(before(days, "_day", "_d").drop("latest"), "_day")
+            .select("received_at", "latest", F.greatest("_m", "_s", "_d").alias("before")))

@@ -3,7 +3,12 @@ against the batch forms, including a stop and restart."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from datetime import datetime, timedelta
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lexforge.jobs import service_jobs
@@ -58,11 +63,9 @@ def test_streaming_counts_equal_batch_after_restart(spark, sf001, tmp_path):
     for half in (chunks[:2], chunks[2:]):
         for c in half:
             c.coalesce(1).write.mode("append").parquet(src)
-        q = SQ.start_request_counts(spark, src, out, ckpt)
-        q.awaitTermination()
-        SQ.write_late_rows(spark, q, str(tmp_path / "late"))
+        SQ.start_request_counts(spark, src, out, ckpt).awaitTermination()
         SQ.start_request_total(spark, src, tot_out, tot_ckpt).awaitTermination()
-    assert SQ.read_late_rows(spark, str(tmp_path / "late")) == 0
+    assert SQ.read_late_requests(spark, out).count() == 0
     batch = service_jobs.request_counts(spark, sf001).select("window_start", "window_end", "requests")
     assert rows_of(SQ.read_request_counts(spark, out)) == rows_of(batch)
     total = SQ.read_request_total(spark, tot_out).first()
@@ -109,25 +112,44 @@ def test_streamed_objects_equal_batch_ingest(spark, sf001, tmp_path):
     assert rows_of(quarantine) == rows_of(batch.quarantine)
 
 
-def test_rows_later_than_the_bound_are_counted_aside(spark, tmp_path):
-    # Made-up log lines: the second file holds one request served ten hours earlier.
-    first = [(1, "2026-01-01 10:00:00", "2026-01-01 10:00:01"), (2, "2026-01-01 10:00:05", "2026-01-01 10:00:06")]
-    second = [(3, "2026-01-01 00:00:00", "2026-01-01 10:00:10"), (4, "2026-01-01 10:00:20", "2026-01-01 10:00:21"),
-              (2, "2026-01-01 10:00:05", "2026-01-01 10:00:06")]
-    src, out, ckpt, late = (str(tmp_path / n) for n in ("src", "out", "ckpt", "late"))
-
-    def frame(rows):
-        return (spark.createDataFrame([(i, t, r, None, "GET", "/", 200, 1.0) for i, t, r in rows],
-                                      "req_id long, ts string, received_at string, client_id long, method string, "
-                                      "path string, status int, latency_ms double")
-                .select(*[F.to_timestamp(c).alias(c) if c in ("ts", "received_at") else F.col(c)
-                          for c in ("req_id", "ts", "received_at", "client_id", "method", "path", "status",
-                                    "latency_ms")]))
-    for rows in (first, second):
-        frame(rows).coalesce(1).write.mode("append").parquet(src)
-        q = SQ.start_request_counts(spark, src, out, ckpt)
-        q.awaitTermination()
-        SQ.write_late_rows(spark, q, late)
-    got = {(r.window_start.hour, r.window_start.second): r.requests for r in SQ.read_request_counts(spark, out).collect()}
-    assert got == {(10, 0): 2, (10, 15): 1}
-    assert SQ.read_late_rows(spark, late) == 1
+LOG = "req_id long, ts timestamp, received_at timestamp, client_id long, method string, path string, status int, latency_ms double"
+
+
+def _late_ids(log: list[tuple], hours: int) -> tuple[set, set]:
+    """Ids of counted requests in time and too late, each row compared with all others."""
+    in_time, late = set(), set()
+    for i, ts, received, path in log:
+        before = [t for _, t, r, _ in log if r < received]
+        if path != "/metrics":
+            (late if before and ts < max(before) - timedelta(hours=hours) else in_time).add(i)
+    return in_time, late
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_lateness_does_not_depend_on_batches(spark, tmp_path, seed):
+    # Made-up log lines that arrive in bursts of equal moments, some hours or days late, some delivered twice.
+    rng, start = random.Random(seed), datetime(2026, 1, 1, 22)
+    log, moment = [], start
+    for i in range(120):
+        if rng.random() < 0.4:
+            moment += timedelta(microseconds=rng.choice([1, 900_000, 40_000_000, 7 * 3_600_000_000]))
+        late = rng.choice([timedelta(0), timedelta(seconds=5), timedelta(hours=4), timedelta(hours=5), timedelta(days=2)])
+        log += [(i, moment - late, moment, rng.choice(["/", "/x", "/metrics"]))] * rng.choice([1, 1, 2])
+    in_time, late = _late_ids(log, 4)
+    assert in_time and late
+
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    cuts = sorted(rng.sample(range(1, len(log)), 4))
+    for low, high in zip([0, *cuts], [*cuts, len(log)]):
+        rows = [(i, ts, received, None, "GET", path, 200, 1.0) for i, ts, received, path in log[low:high]]
+        spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(src)
+        SQ.start_request_counts(spark, src, out, ckpt).awaitTermination()
+    assert sorted(r.req_id for r in SQ.read_late_requests(spark, out).collect()) == sorted(late)
+    want = Counter()
+    for i, ts, _, path in set(log):
+        if path != "/metrics":
+            want[ts.replace(second=ts.second // 15 * 15, microsecond=0), i in late] += 1
+    got = {(r.window_start, is_late): n for r in SQ.read_request_lateness(spark, out).collect()
+           for is_late, n in ((False, r.requests), (True, r.late_requests)) if n}
+    assert got == dict(want)
+    assert SQ.read_request_counts(spark, out).agg({"requests": "sum"}).first()[0] == len(in_time)
