@@ -134,12 +134,10 @@ def clean_split_val(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_frequent_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent train tokens removed from every split's tokens."""
     settings = CleanSettings(frequent_k=k)
-    raw = C.with_split(raw_records(spark, data_dir), settings)
     base = C.CleanState(settings=settings, stop_words=C.stop_word_lists(_stop_words(spark, data_dir)))
-    state = C.fit_clean_state(raw.where(F.col("split") == "train"), base, label=None)
-    toks = remove_words(C.tokens_before_frequent(F.col("text"), T.normalize_lang("lang"), base),
-                        state.frequent_words)
-    return raw.select("rec_id", "split", T.join_tokens(toks).alias("text"))
+    rows = C.with_tokens(C.with_split(raw_records(spark, data_dir).select("rec_id", "text", "lang"), settings), base, clean_test=True)
+    state = C.fit_clean_state(rows.where(F.col("split") == "train"), base, label=None)
+    return rows.select("rec_id", "split", T.join_tokens(remove_words(F.col(C.TOKENS), state.frequent_words)).alias("text"))
 
 
 def top_train_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

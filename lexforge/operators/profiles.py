@@ -133,7 +133,7 @@ def pair_length_profile(pairs: DataFrame, input_limit: int = 150, target_limit:
         F.count(F.lit(1)).alias("pairs"),
         F.count(F.when(F.col("input_clean").isNotNull() & (lin > input_limit), 1)).alias(f"inputs_over_{input_limit}"),
         F.count(F.when(F.col("target_clean").isNotNull() & (ltg > target_limit), 1)).alias(f"targets_over_{target_limit}"),
-        F.count(F.when(F.col("target_text").isNull(), 1)).alias("null_targets"),
+        F.count(F.when(F.col("target_clean").isNull(), 1)).alias("null_targets"),
         F.avg(F.when(F.col("input_clean").isNotNull(), lin)).alias("mean_input_len"),
         F.avg(F.when(F.col("target_clean").isNotNull(), ltg)).alias("mean_target_len"),
     )

@@ -9,13 +9,17 @@ frequent words fitted on train, then <start> / <end> markers.
 State (frequent words, label table) is fitted on train rows only, so changing
 val or test rows never changes train rows or fitted state.  Test rows keep
 their raw text.
+
+Frequent words can be counted only after all steps before them.  The tokens that
+those steps give are therefore written once, and both fitting and the last
+steps start from them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +34,10 @@ from lexforge.operators.split import split_of
 from lexforge.operators.words import (fit_frequent_words, keep_tagged, map_word_forms,
                                       normalized_stop_words, pos_tags, remove_stop_words,
                                       remove_words, tag_lexicon, word_form_table, word_lists)
+from lexforge.session import staged
 from lexforge.sources import splits as split_store
 
+TOKENS = "_tokens"
 OUTPUT_COLUMNS = ("rec_id", "doc_key", "split", "text", "label", "label_id")
 
 
@@ -97,7 +103,9 @@ def tokens_before_frequent(text: Column, lang: Column, state: CleanState) -> Col
             raise ValueError("map_word_forms needs the word_forms table")
         toks = map_word_forms(toks, lang, state.word_forms)
     if s.fold_accents:
-        toks = split_tokens(fold_accents(join_tokens(toks)))
+        # A word form can hold spaces and is still one token; none holds a line end.
+        folded = F.split(fold_accents(F.array_join(toks, "\n")), "\n")
+        toks = F.filter(folded, lambda t: t != "")
     return toks
 
 
@@ -111,18 +119,24 @@ def clean_text(text: Column, lang: Column, state: CleanState) -> Column:
     return finish_tokens(tokens_before_frequent(text, lang, state), state)
 
 
-def fit_clean_state(train: DataFrame, state: CleanState, *, text: str = "text", lang: str = "lang",
-                    label: str | None = "label") -> CleanState:
-    """Fit frequent words (and the label table) on train rows."""
-    toks = train.select(tokens_before_frequent(F.col(text), normalize_lang(lang), state).alias("_t"))
-    frequent = tuple(fit_frequent_words(toks, "_t", state.settings.frequent_k))
+def with_tokens(rows: DataFrame, state: CleanState, *, clean_test: bool = False) -> DataFrame:
+    """Write ``rows`` (with split) with ``_tokens``, what all steps before frequent words give.
+
+    Only test rows keep ``text``; they get no tokens unless ``clean_test``."""
+    is_test = F.col("split") == "test"
+    tokens = tokens_before_frequent(F.col("text"), normalize_lang("lang"), state)
+    return staged(rows.withColumn(TOKENS, tokens if clean_test else F.when(~is_test, tokens))
+                  .withColumn("text", F.when(is_test, F.col("text"))), "tokens")
+
+
+def fit_clean_state(train: DataFrame, state: CleanState, *, label: str | None = "label") -> CleanState:
+    """Fit frequent words (and the label table) on train rows of ``with_tokens``."""
     labels = state.labels
     if label is not None:
         rows = collect_bounded(train.select(normalize_label(label).alias("l"))
                                .where(F.col("l").isNotNull()).distinct(), MAX_SMALL_TABLE_ROWS, "label table")
         labels = tuple(sorted(r["l"] for r in rows))
-    return CleanState(settings=state.settings, stop_words=state.stop_words, frequent=frequent,
-                      labels=labels, word_forms=state.word_forms, lexicon=state.lexicon)
+    return replace(state, frequent=tuple(fit_frequent_words(train, TOKENS, state.settings.frequent_k)), labels=labels)
 
 
 def with_split(raw: DataFrame, settings: CleanSettings, key: str = "text") -> DataFrame:
@@ -132,12 +146,13 @@ def with_split(raw: DataFrame, settings: CleanSettings, key: str = "text") -> Da
 def apply_clean_state(df: DataFrame, state: CleanState, *, clean_test: bool = False) -> DataFrame:
     """Cleaned corpus rows: train and val cleaned and label-encoded with the
     state; test rows keep raw text and get a NULL label_id unless
-    ``clean_test`` (used by measures that compare splits)."""
+    ``clean_test`` (used by measures that compare splits).  Rows of
+    ``with_tokens`` are finished from there."""
     spark = df.sparkSession
-    cleaned = clean_text(F.col("text"), normalize_lang("lang"), state)
+    cleaned = finish_tokens(F.col(TOKENS), state) if TOKENS in df.columns else clean_text(F.col("text"), normalize_lang("lang"), state)
     is_test = F.col("split") == "test"
     text = cleaned if clean_test else F.when(is_test, F.col("text")).otherwise(cleaned)
-    out = df.withColumn("text", text)
+    out = df.withColumn("text", text).drop(TOKENS)
     out = apply_label_table(out, state.label_df(spark), "label", table_rows=len(state.labels))
     if not clean_test:
         out = out.withColumn("label_id", F.when(is_test, F.lit(None).cast("int")).otherwise(F.col("label_id")))
@@ -150,13 +165,14 @@ def clean_splits(raw: DataFrame, stop_words: DataFrame | None, settings: CleanSe
     """Split and clean without saving: (rows with split, cleaned text and
     label_id, fitted state).  The settings ``keep_tags`` and ``map_word_forms``
     need their tables and raise without them."""
-    staged = with_split(raw, settings)
+    rows = with_split(raw, settings)
     if state is None:
         base = CleanState(settings=settings, stop_words=stop_word_lists(stop_words),
                           lexicon=None if word_tags is None else tag_lexicon(word_tags),
                           word_forms=None if word_forms is None else word_form_table(word_forms))
-        state = fit_clean_state(staged.where(F.col("split") == "train"), base)
-    return apply_clean_state(staged, state, clean_test=clean_test), state
+        rows = with_tokens(rows, base, clean_test=clean_test)
+        state = fit_clean_state(rows.where(F.col("split") == "train"), base)
+    return apply_clean_state(rows, state, clean_test=clean_test), state
 
 
 def clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
@@ -167,7 +183,7 @@ def clean_corpus(raw: DataFrame, stop_words: DataFrame | None, directory: str,
     return the saved rows read back.  The marker records ``inputs``, a digest of
     the input rows."""
     spark = raw.sparkSession
-    rows, state = clean_splits(raw, stop_words, settings, word_tags=word_tags, word_forms=word_forms)
+    rows, state = clean_splits(raw.select("rec_id", "doc_key", "text", "lang", "label"), stop_words, settings, word_tags=word_tags, word_forms=word_forms)
     options = {name: df for name, df in (("word_tags", word_tags), ("word_forms", word_forms)) if df is not None}
     out = rows.select(*OUTPUT_COLUMNS)
     split_store.save_splits(out, directory, run_settings(settings, source, inputs), state=state.tables(spark) | options)
