@@ -33,6 +33,7 @@ MIN_COUNT = 100
 TOP = 2000
 BATCH_BYTES = 12 << 20
 RANGE_WORDS = 2_000_000  # words whose runs are summed in one group
+HELD_WINDOWS = 500_000  # windows that a task keeps to sum them
 
 _WORD, _GAP, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -181,14 +182,31 @@ def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(size: int):
-    """Closed windows of ``size`` words as columns w1 to w5, padded with ''."""
+    """Closed windows of ``size`` words as columns w1 to w5, padded with '', summed over all batches of a task."""
+    names = ["lang", *_COLUMNS[:size]]
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns([*names, "n"])
+
+    def padded(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for column in _COLUMNS[size:]:
+            table = table.append_column(column, pa.array([""] * len(table), pa.string()))
+        yield from table.select(["lang", *_COLUMNS, "n"]).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in batches:
             for i in range(len(batch)):
                 words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
                 codes = closed.to_numpy().reshape(-1, size) - 1
-                columns = [pc.take(words, pa.array(codes[:, k])) if k < size else pa.array([""] * len(codes), pa.string()) for k in range(MAX_WORDS)]
-                yield pa.record_batch([pa.array([batch.column("lang")[i].as_py()] * len(codes), pa.string()), *columns, times], names=["lang", *_COLUMNS, "n"])
+                columns = [pa.array([batch.column("lang")[i].as_py()] * len(codes), pa.string()), *(pc.take(words, pa.array(c)) for c in codes.T)]
+                held.append(pa.table([*columns, times], [*names, "n"]))
+                if sum(map(len, held)) > HELD_WINDOWS:
+                    held = [summed(held)]
+                    if len(held[0]) > HELD_WINDOWS // 2:
+                        yield from padded(held.pop())
+        if held:
+            yield from padded(summed(held))
     return run
 
 
