@@ -255,6 +255,23 @@ def clean_corpus_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
                           word_forms=table(spark, data_dir, "word_forms"))
 
 
+VERSION_ENDS = ("2026-03-01", "2026-05-01", None)
+
+
+def corpus_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as it stood on two dates and stands now, each saved as a version and read back."""
+    directory = fresh_dir(spark, "corpus_versions")
+    for end in VERSION_ENDS:
+        raw = raw_records(spark, data_dir)
+        C.clean_corpus(raw if end is None else raw.where(F.col("ingested_at") < F.lit(f"{end} 00:00:00 UTC").cast("timestamp")),
+                       _stop_words(spark, data_dir), directory, source=data_dir.rstrip("/"))
+    first, *rest = (split_store.load_splits(spark, directory, n).select(F.lit(n).alias("version"), *C.OUTPUT_COLUMNS)
+                    for n in split_store.versions(directory))
+    for more in rest:
+        first = first.unionByName(more)
+    return first
+
+
 def load_or_clean_corpus(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Reuse the saved corpus for this input and settings, or rebuild it."""
     rows, _ = C.load_or_clean_corpus(raw_records(spark, data_dir), _stop_words(spark, data_dir),

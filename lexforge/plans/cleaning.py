@@ -126,7 +126,7 @@ def with_tokens(rows: DataFrame, state: CleanState, *, clean_test: bool = False)
     is_test = F.col("split") == "test"
     tokens = tokens_before_frequent(F.col("text"), normalize_lang("lang"), state)
     return staged(rows.withColumn(TOKENS, tokens if clean_test else F.when(~is_test, tokens))
-                  .withColumn("text", F.when(is_test, F.col("text"))), "tokens")
+                  .withColumn("text", F.when(is_test, F.col("text"))), "tokens", "split")
 
 
 def fit_clean_state(train: DataFrame, state: CleanState, *, label: str | None = "label") -> CleanState:

@@ -88,11 +88,11 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     return f"{root.rstrip('/')}/lexforge/{name}-{digest}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def staged(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write ``df`` to the shared folder, in a folder for each value of ``by``, and read it back.
 
     This cuts the lineage: work done so far survives lost executors, and a table
     that is used several times is computed once."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ files, which are bounded in size.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyarrow import fs as pafs
 from pyspark import SparkContext
@@ -42,6 +43,23 @@ def write_bytes(uri: str, data: bytes) -> None:
         out.write(data)
 
 
+def put_bytes(uri: str, data: bytes) -> None:
+    """Write ``data`` to ``uri`` so that readers see all of it or nothing."""
+    fs, path = filesystem(uri)
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    fs.create_dir(posixpath.dirname(path), recursive=True)
+    with fs.open_output_stream(unfinished) as out:
+        out.write(data)
+    fs.move(unfinished, path)
+
+
+def folder_names(uri: str) -> list[str]:
+    """Names of the folders right under ``uri``; none if it does not exist."""
+    fs, path = filesystem(uri)
+    found = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    return [info.base_name for info in found if info.type == pafs.FileType.Directory]
+
+
 def read_bytes(uri: str) -> bytes | None:
     """The file's bytes, or None when it does not exist."""
     fs, path = filesystem(uri)

@@ -1,16 +1,17 @@
-"""Saving and loading the train / val / test splits with a completion marker.
+"""Saving the train / val / test splits as versions that later runs leave alone.
 
-Layout under the output directory::
+Layout under the output directory, with versions counted from 1::
 
-    splits/split=train/...   one Parquet folder per split, written in one pass
-    splits/split=val/...
-    splits/split=test/...
-    state/<name>/...          fitted tables (frequent words, labels, ...)
-    _complete.json            marker: settings, schema and row counts
+    3/train/...               one Parquet folder per split, also for an empty one
+    3/val/...
+    3/test/...
+    3/state/<name>/...        fitted tables (frequent words, labels, ...)
+    3/_complete.json          marker: settings, schema and row counts
 
-The marker is first overwritten with ``"complete": false`` and rewritten with
-``true`` only after every folder is written, so a reader that finds a complete
-marker finds all splits, and a run stopped half-way reads as absent.
+The marker is written last and appears at once, so a version that has one is whole,
+and a run stopped half-way reads as absent.  Every run writes a version of its own:
+whoever reads an earlier one is not disturbed.  Two runs must not save to one directory at
+the same time.
 """
 
 from __future__ import annotations
@@ -28,91 +29,85 @@ MARKER = "_complete.json"
 
 
 class IncompleteSplitsError(RuntimeError):
-    """The directory holds no complete, marked set of splits."""
+    """The directory holds no complete version of the splits, or not the one asked for."""
 
 
-def _marker_uri(directory: str) -> str:
-    return f"{files.qualified(directory)}/{MARKER}"
+def _numbers(directory: str) -> list[int]:
+    return sorted(int(name) for name in files.folder_names(files.qualified(directory)) if name.isdecimal())
 
 
-def read_marker(directory: str) -> dict | None:
-    """The parsed completion marker, or None if absent or unreadable."""
-    raw = files.read_bytes(_marker_uri(directory))
+def read_marker(directory: str, version: int) -> dict | None:
+    """The version's marker, or None if it has none or lacks a folder."""
+    folder = f"{files.qualified(directory)}/{version}"
+    raw = files.read_bytes(f"{folder}/{MARKER}")
     if raw is None:
         return None
     try:
-        return json.loads(raw.decode("utf-8"))
+        marker = json.loads(raw.decode("utf-8"))
     except ValueError:
         return None
+    if not {"schema", "state", "split_column"} <= marker.keys():
+        return None
+    whole = all(files.is_dir(f"{folder}/{name}") for name in [*SPLITS, *(f"state/{s}" for s in marker["state"])])
+    return marker if whole else None
+
+
+def versions(directory: str) -> list[int]:
+    """Numbers of all complete versions, in order."""
+    return [n for n in _numbers(directory) if read_marker(directory, n)]
+
+
+def newest_version(directory: str) -> int | None:
+    return next((n for n in reversed(_numbers(directory)) if read_marker(directory, n)), None)
 
 
 def is_complete(directory: str, settings: dict | None = None) -> bool:
-    """True when a complete marker exists and, if given, records ``settings``."""
-    m = read_marker(directory)
-    if not m or m.get("complete") is not True:
-        return False
-    return settings is None or m.get("settings") == settings
+    """True when there is a complete version and, if given, the newest one has ``settings``."""
+    version = newest_version(directory)
+    return version is not None and (settings is None or read_marker(directory, version)["settings"] == settings)
 
 
 def save_splits(df: DataFrame, directory: str, settings: dict, *, split: str = "split",
                 state: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write ``df`` as one folder per split, fitted state tables beside them,
+    """Save ``df`` as a new version, one folder per split, with fitted state tables
     and the completion marker last.  Returns (split, rows) read back."""
-    directory = files.qualified(directory)
-    files.make_dirs(directory)
-    files.write_bytes(_marker_uri(directory), json.dumps({"complete": False}).encode("utf-8"))
-    data_schema = StructType([f for f in df.schema.fields if f.name != split])
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(split).parquet(f"{directory}/splits"))
+    version = max(_numbers(directory), default=0) + 1
+    folder = f"{files.qualified(directory)}/{version}"
+    files.make_dirs(folder)
+    schema = StructType([f for f in df.schema.fields if f.name != split])
+    for s in SPLITS:
+        df.where(F.col(split) == s).drop(split).write.parquet(f"{folder}/{s}")
     for name, table in (state or {}).items():
-        table.coalesce(1).write.mode("overwrite").parquet(f"{directory}/state/{name}")
+        table.coalesce(1).write.parquet(f"{folder}/state/{name}")
     spark = df.sparkSession
-    written = _read_splits(spark, directory, data_schema, split)
-    counts = {r[split]: int(r["rows"]) for r in
-              written.groupBy(split).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    marker = {
-        "complete": True,
-        "settings": settings,
-        "schema": data_schema.jsonValue(),
-        "split_column": split,
-        "rows": {s: counts.get(s, 0) for s in SPLITS},
-        "state": sorted((state or {}).keys()),
-    }
-    files.write_bytes(_marker_uri(directory), json.dumps(marker, sort_keys=True).encode("utf-8"))
+    counts = {r[split]: r["rows"] for r in _read_splits(spark, folder, schema, split).groupBy(split).agg(F.count("*").alias("rows")).collect()}
+    marker = {"settings": settings, "schema": schema.jsonValue(), "split_column": split,
+              "rows": {s: counts.get(s, 0) for s in SPLITS}, "state": sorted(state or {})}
+    files.put_bytes(f"{folder}/{MARKER}", json.dumps(marker, sort_keys=True).encode("utf-8"))
     return spark.createDataFrame([(s, counts.get(s, 0)) for s in SPLITS], "split string, rows bigint")
 
 
-def _read_splits(spark: SparkSession, directory: str, data_schema: StructType, split: str) -> DataFrame:
-    parts = []
-    for s in SPLITS:
-        folder = f"{directory}/splits/{split}={s}"
-        if files.is_dir(folder):
-            part = spark.read.schema(data_schema).parquet(folder)
-        else:
-            part = spark.createDataFrame([], data_schema)
-        parts.append(part.withColumn(split, F.lit(s)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def load_splits(spark: SparkSession, directory: str) -> DataFrame:
-    """The saved splits as one DataFrame with a ``split`` column.
-
-    Raises ``IncompleteSplitsError`` when the marker is missing or incomplete, or
-    when a split that had rows has no folder."""
-    directory = files.qualified(directory)
-    m = read_marker(directory)
-    if not m or m.get("complete") is not True:
-        raise IncompleteSplitsError(f"no complete marker in {directory}")
-    split = m.get("split_column", "split")
-    schema = StructType.fromJson(m["schema"])
-    for s, n in m["rows"].items():
-        if n and not files.is_dir(f"{directory}/splits/{split}={s}"):
-            raise IncompleteSplitsError(f"split folder {s} is missing in {directory}")
-    return _read_splits(spark, directory, schema, split)
-
-
-def load_state(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """A fitted state table saved beside the splits."""
-    return spark.read.parquet(f"{directory.rstrip('/')}/state/{name}")
+def _read_splits(spark: SparkSession, folder: str, schema: StructType, split: str) -> DataFrame:
+    train, val, test = (spark.read.schema(schema).parquet(f"{folder}/{s}").withColumn(split, F.lit(s)) for s in SPLITS)
+    return train.unionByName(val).unionByName(test)
+
+
+def _folder(directory: str, version: int | None) -> tuple[str, dict]:
+    number = newest_version(directory) if version is None else version
+    marker = None if number is None else read_marker(directory, number)
+    if marker is None:
+        raise IncompleteSplitsError(f"no complete version{'' if version is None else f' {version}'} in {directory}")
+    return f"{files.qualified(directory)}/{number}", marker
+
+
+def load_splits(spark: SparkSession, directory: str, version: int | None = None) -> DataFrame:
+    """The splits of a version, else of the newest, as one DataFrame with a ``split`` column.
+
+    Raises ``IncompleteSplitsError`` when it is absent, unmarked or lacks a folder."""
+    folder, marker = _folder(directory, version)
+    return _read_splits(spark, folder, StructType.fromJson(marker["schema"]), marker["split_column"])
+
+
+def load_state(spark: SparkSession, directory: str, name: str, version: int | None = None) -> DataFrame:
+    """A fitted state table saved with a version, else with the newest."""
+    return spark.read.parquet(f"{_folder(directory, version)[0]}/state/{name}")

@@ -131,3 +131,34 @@ def test_json_lines_with_trailing_data_are_quarantined(spark):
     parsed = I.parse_record_lines(df)
     assert sorted(r.rec_id for r in parsed.records.collect()) == [1, 4]
     assert sorted(r.line_no for r in parsed.quarantine.collect()) == [2, 3]
+
+
+def test_store_corpus_is_published_beside_other_objects(spark, tmp_path):
+    from lexforge.plans.cleaning import clean_splits
+    from lexforge.plans.store_corpus import clean_store_corpus, read_store_corpus
+    from lexforge.sources import splits as S
+
+    # Made-up deliveries: good and broken records, one of them delivered twice.
+    lines = "\n".join(f'{{"rec_id": {i}, "text": "Word{i % 7} and <b>more</b> {i}\\r\\nend", "lang": "en", "label": "{"ab"[i % 2]}"}}' for i in range(60))
+    stored = [*OBJECTS, ("corpus-raw", "x/one.jsonl", f"{lines}\n{lines[:lines.index(chr(10))]}\n{{broken\n".encode()),
+              ("corpus-raw", "two.csv", b'rec_id,doc_key,lang,text,label\n70,k,en,"a\r\nb",a\nx,k,en,t,l\n'),
+              ("corpus-clean", "kept.txt", b"kept"), ("corpus-clean", "prepared-corpus.txt", b"kept too")]
+    root = str(tmp_path / "store")
+    O.upload_objects(spark.createDataFrame(stored, "bucket string, object_name string, content binary"), root)
+    before = O.download_objects(spark, root).collect()
+
+    first = clean_store_corpus(spark, root, None, str(tmp_path / "bad1")).collect()
+    assert len(first) == 62 and {r.object_name for r in first} == {"x/one.jsonl", "two.csv"}
+    assert {(r.object_name, r.raw) for r in spark.read.parquet(str(tmp_path / "bad1")).collect()} == {("x/one.jsonl", "{broken"), ("two.csv", "x,k,en,t,l")}
+    records = I.read_jsonl_objects(spark, root).records.drop("line_no").unionByName(I.read_csv_exports(spark, root).records)
+    want, _ = clean_splits(records, None)
+    same_rows(want.select(*read_store_corpus(spark, root).columns), first)
+    assert any("\r\n" in r.text for r in first if r.split == "test")
+
+    second = clean_store_corpus(spark, root, None, str(tmp_path / "bad2"))
+    same_rows(second, first)
+    folder = tmp_path / "store" / "corpus-clean" / "prepared-corpus"
+    (folder / "2" / S.MARKER).rename(tmp_path / "marker")  # as if the second run had stopped
+    same_rows(read_store_corpus(spark, root), first)
+    after = O.download_objects(spark, root).where(~F.col("object_name").startswith("prepared-corpus/"))
+    same_rows(after, before)

@@ -47,13 +47,37 @@ def test_unmarked_or_partial_folder_is_refused(spark, tmp_path):
     with pytest.raises(S.IncompleteSplitsError):
         S.load_splits(spark, str(tmp_path / "missing"))
     S.save_splits(_rows(spark), str(tmp_path / "out"), {})
-    marker = tmp_path / "out" / S.MARKER
-    record = json.loads(marker.read_text())
-    marker.write_text(json.dumps({**record, "complete": False}))
+    marker = tmp_path / "out" / "1" / S.MARKER
+    whole = marker.read_text()
+    marker.write_text(whole[:-5])
+    with pytest.raises(S.IncompleteSplitsError):
+        S.load_splits(spark, str(tmp_path / "out"))
+    marker.write_text(whole)
+    assert S.load_splits(spark, str(tmp_path / "out")).count() == 4
+    (tmp_path / "out" / "1" / "val").rename(tmp_path / "val")
+    assert not S.is_complete(str(tmp_path / "out"))
     with pytest.raises(S.IncompleteSplitsError):
         S.load_splits(spark, str(tmp_path / "out"))
 
 
+def test_versions_stay_as_they_are(spark, tmp_path):
+    out, df = str(tmp_path / "out"), _rows(spark)
+    S.save_splits(df, out, {"run": 1}, state={"labels": spark.range(1)})
+    reader = S.load_splits(spark, out)
+    S.save_splits(df.where("split = 'test'"), out, {"run": 2}, state={"labels": spark.range(2)})
+    assert S.versions(out) == [1, 2]
+    assert reader.count() == S.load_splits(spark, out, 1).count() == 4
+    assert S.load_splits(spark, out).count() == 1
+    assert [S.load_state(spark, out, "labels", n).count() for n in (1, 2, None)] == [1, 2, 2]
+    # A run that stops before its marker leaves the newest whole version to readers.
+    (tmp_path / "out" / "2" / S.MARKER).rename(tmp_path / "marker")
+    assert S.is_complete(out, {"run": 1}) and S.load_splits(spark, out).count() == 4
+    with pytest.raises(S.IncompleteSplitsError):
+        S.load_splits(spark, out, 2)
+    S.save_splits(df, out, {"run": 3})
+    assert S.versions(out) == [1, 3]
+
+
 def test_load_or_clean_reuses_then_rebuilds(spark, sf0001, tmp_path):
     raw = read_raw(spark, f"{sf0001}/raw_records.parquet").data
     stop = spark.read.parquet(f"{sf0001}/stop_words.parquet")
@@ -129,13 +153,21 @@ def test_written_corpus_reads_back_equal(spark, sf0001):
     assert os.path.basename(sf0001) == "sf0.001"
 
 
+def test_each_version_is_the_corpus_of_its_rows(spark, sf0001):
+    got = corpus_jobs.corpus_versions(spark, sf0001).cache()
+    raw, stop = read_raw(spark, f"{sf0001}/raw_records.parquet").data, spark.read.parquet(f"{sf0001}/stop_words.parquet")
+    for version, end in ((1, "2026-03-01"), (2, "2026-05-01"), (3, "2027-01-01")):
+        rows, _ = C.clean_splits(raw.where(F.col("ingested_at") < F.to_timestamp(F.lit(end))), stop)
+        assert rows_of(got.where(F.col("version") == version).drop("version")) == rows_of(rows.select(*C.OUTPUT_COLUMNS))
+
+
 def test_stopped_run_is_rebuilt(spark, sf0001, tmp_path):
     raw = read_raw(spark, f"{sf0001}/raw_records.parquet").data
     stop = spark.read.parquet(f"{sf0001}/stop_words.parquet")
     target = str(tmp_path / "corpus")
     first, _ = C.load_or_clean_corpus(raw, stop, target, source="a")
     want = rows_of(first)
-    marker = tmp_path / "corpus" / S.MARKER
+    marker = tmp_path / "corpus" / "1" / S.MARKER
     marker.write_text(json.dumps({"complete": False}))
     again, rebuilt = C.load_or_clean_corpus(raw, stop, target, source="a")
     assert rebuilt and rows_of(again) == want
