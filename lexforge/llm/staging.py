@@ -7,21 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexforge.session import fresh_dir
+from lexforge.session import staged
 
+__all__ = ["salted_join", "staged"]
 SALTS = 16
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage: work done so far survives lost executors, and a table
-    that is used several times is computed once."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner",
                 salts: int = SALTS) -> DataFrame:
     """Join a skewed ``left`` with a ``right`` that has one row per key.
