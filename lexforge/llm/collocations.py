@@ -171,6 +171,11 @@ _OPEN_SQL = "batch long, lang string, words array<string>, codes array<int>, clo
 
 
 def _open_row(row: dict, words: pa.Array, codes: np.ndarray, closed: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """A batch with those of its words that are still in use."""
+    used = np.union1d(codes, closed)
+    used = used[used > 0]
+    codes, closed = (np.where(c > 0, np.searchsorted(used, c) + 1, 0) for c in (codes, closed))
+    words = pc.take(words, pa.array(used - 1))
     values = [row["batch"].as_py()], [row["lang"].as_py()], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), [codes], [closed], [times]
     return pa.record_batch([pa.array(x, f.type) for x, f in zip(values, _OPEN)], schema=_OPEN)
 
@@ -181,33 +186,27 @@ def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _open_row(row, words, codes[:0], *_counted_runs(codes, MAX_WORDS, np.ones(len(codes), bool)))
 
 
-def _windows(size: int):
-    """Closed windows of ``size`` words as columns w1 to w5, padded with '', summed over all batches of a task."""
-    names = ["lang", *_COLUMNS[:size]]
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Closed windows as columns w1 to w5, padded with '' and summed over all batches of a task."""
+    names = ["lang", *_COLUMNS]
 
     def summed(tables: list[pa.Table]) -> pa.Table:
         return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns([*names, "n"])
 
-    def padded(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for column in _COLUMNS[size:]:
-            table = table.append_column(column, pa.array([""] * len(table), pa.string()))
-        yield from table.select(["lang", *_COLUMNS, "n"]).to_batches()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for batch in batches:
-            for i in range(len(batch)):
-                words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
-                codes = closed.to_numpy().reshape(-1, size) - 1
-                columns = [pa.array([batch.column("lang")[i].as_py()] * len(codes), pa.string()), *(pc.take(words, pa.array(c)) for c in codes.T)]
-                held.append(pa.table([*columns, times], [*names, "n"]))
-                if sum(map(len, held)) > HELD_WINDOWS:
-                    held = [summed(held)]
-                    if len(held[0]) > HELD_WINDOWS // 2:
-                        yield from padded(held.pop())
-        if held:
-            yield from padded(summed(held))
-    return run
+    held: list[pa.Table] = []
+    for batch in batches:
+        for i in range(len(batch)):
+            words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
+            codes = closed.to_numpy().reshape(len(times), -1) if len(times) else np.empty((0, 0), np.int32)
+            columns = [pc.take(words, pa.array(c - 1)) for c in codes.T]
+            columns += [pa.array([""] * len(times), pa.string())] * (MAX_WORDS - len(columns))
+            held.append(pa.table([pa.array([batch.column("lang")[i].as_py()] * len(times), pa.string()), *columns, times], [*names, "n"]))
+            if sum(map(len, held)) > HELD_WINDOWS:
+                held = [summed(held)]
+                if len(held[0]) > HELD_WINDOWS // 2:
+                    yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
@@ -220,8 +219,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     totals = batches.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.array().cast("array<string>").alias("words"), "n")
     ranges = max(16, -(-(batches.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS))
 
-    columns = ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long"
-    windows = None
+    closed = None
     for size in range(2, MAX_WORDS + 2):
         if size <= MAX_WORDS:
             asked = batches.select("batch", "lang", "words", "codes").mapInArrow(
@@ -231,8 +229,10 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             batches = staged(batches.select("batch", "lang", "words", "codes").join(told, "batch", "left").mapInArrow(_narrowed(size), _OPEN_SQL), "open-windows")
         else:
             batches = batches.mapInArrow(_longest, _OPEN_SQL)
-        closed = batches.select("lang", "words", "closed", "times").mapInArrow(_windows(size - 1), columns)
-        windows = closed if windows is None else windows.unionByName(closed)
+        more = batches.select("batch", "lang", "words", "closed", "times")
+        closed = more if closed is None else closed.unionByName(more)
+    # Batches of one language lie together, so that a task sums the same phrases.
+    windows = closed.repartitionByRange("lang", "batch").mapInArrow(_windows, ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long")
     counted = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n")).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*_COLUMNS), lambda w: w.isNotNull())
     return (counted.select("lang", words.alias("words"), "n")
