@@ -96,7 +96,7 @@ def estimated(a: str, b: str) -> Column:
     return ((1 - differ / MINIMA) - 0.25) / 0.75
 
 
-def _linked(common: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
+def linked(common: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
     return 10_000 * common >= round(threshold * 10_000) * union
 
 
@@ -108,13 +108,13 @@ def _compared(size: int, threshold: float):
             total = np.array([len(a) + len(b) for a, b in zip(*sets)])
             common = total - np.array([len(np.union1d(a, b)) for a, b in zip(*sets)])
             yield pa.record_batch([*part.columns[:2], pa.array(common / (total - common)),
-                                   pa.array(_linked(common, total - common, threshold))], names=["leader", "rep", "similarity", "linked"])
+                                   pa.array(linked(common, total - common, threshold))], names=["leader", "rep", "similarity", "linked"])
     return run
 
 
 def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of every left with every right set."""
-    out = np.zeros((len(left), len(right)), np.float32)
+    out = np.zeros((len(left), len(right)), np.int64)
     shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
     for start in range(0, len(shared), 4096):
         some = shared[start:start + 4096]
@@ -126,7 +126,7 @@ def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
                 at = np.searchsorted(some, near)
                 row[at[some[at] == near]] = 1
             sides.append(has)
-        out += sides[0] @ sides[1].T
+        out += (sides[0] @ sides[1].T).astype(np.int64)  # at most 4096 each, exact in 32-bit floats
     return out
 
 
@@ -142,7 +142,7 @@ def _blocks_compared(size: int, threshold: float):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         common = common_shingles(list(sets[left]), list(sets[right]))
         sizes = np.array(list(map(len, sets)))
-        a, b = np.nonzero(_linked(common, sizes[left][:, None] + sizes[right] - common, threshold) & (root[left][:, None] != root[right]))
+        a, b = np.nonzero(linked(common, sizes[left][:, None] + sizes[right] - common, threshold) & (root[left][:, None] != root[right]))
         # One link between two groups is enough.
         pairs = np.unique(np.column_stack([root[left][a], root[right][b]]), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -200,8 +200,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = staged(families.join(bits, "rep").join(bits.select(F.col("rep").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
                  .select("leader", "rep", estimated("bits", "leader_bits").alias("estimate")), "families")
 
-    # Whole texts are shuffled once, to keep those of the candidates.
-    texts = staged(rows.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
+    # Ids are written first: their size is known then, and while it is small no text is shuffled.
+    candidates = staged(members.select(F.col("rep").alias("doc_id")).distinct(), "candidate-ids")
+    texts = staged(rows.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
     def with_text(df: DataFrame, column: str, name: str) -> DataFrame:
         return df.join(texts.select(F.col("doc_id").alias(column), F.col("text").alias(name)), column)

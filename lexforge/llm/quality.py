@@ -9,6 +9,7 @@ of labelled documents and scores all documents on the executors.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ _CLASS[97:123], _CLASS[65:91], _CLASS[48:58] = 2, 3, 4
 _OWN = [c for c in (9, 10, *range(32, 127)) if _CLASS[c] == 0]
 _CLASS[_OWN] = 5 + np.arange(len(_OWN))
 FEATURES = 5 + len(_OWN) + 2
+_SHAPES = {"encode": (FEATURES, ENCODING), "encode_bias": (ENCODING,), "signal": (ENCODING, ATTENTION),
+           "gate": (ENCODING, ATTENTION), "attend": (ATTENTION,), "score": (ENCODING,), "score_bias": (1,)}
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +109,7 @@ class QualityModel:
 def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, seed: int = 3) -> QualityModel:
     """Fit on whole bags with Adam."""
     rng = np.random.default_rng(seed)
-    shapes = {"encode": (FEATURES, ENCODING), "encode_bias": (ENCODING,), "signal": (ENCODING, ATTENTION),
-              "gate": (ENCODING, ATTENTION), "attend": (ATTENTION,), "score": (ENCODING,), "score_bias": (1,)}
-    weights = {k: (rng.normal(0, s[0] ** -0.5, s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
+    weights = {k: (rng.normal(0, s[0] ** -0.5, s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in _SHAPES.items()}
     model = QualityModel(features.mean(axis=0), features.std(axis=0) + 0.01, weights)
     first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, STEPS + 1):
@@ -121,11 +122,19 @@ def fit(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, seed: int
     return model
 
 
+def accepting() -> QualityModel:
+    """A model that has learned nothing against any text: all score 1."""
+    weights = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
+    weights["score_bias"] += 30
+    return QualityModel(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32), weights)
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality", limit: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Fit on at most ``limit`` labelled documents, chosen by a hash of their id.
 
-    Rows with a NULL id or label are left out.  Without any labelled document it raises."""
+    Rows with a NULL id or label are left out.  Without any labelled document the
+    model accepts every text."""
     ensure_importable(docs.sparkSession)
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
@@ -140,25 +149,26 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     rows = sample.select("doc_id", "text", "label").mapInArrow(described, "doc_id long, label double, passages binary").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        warnings.warn("no labelled documents to learn from: every text is accepted")
+        return accepting()
     rows.sort(key=lambda r: (r.doc_id, r.label, bytes(r.passages)))
     bags = [np.frombuffer(r.passages, np.float32).reshape(-1, FEATURES) for r in rows]
     return fit(np.concatenate(bags), np.append(0, np.cumsum([len(b) for b in bags])), np.array([r.label for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) for every whole text.
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Add ``score_col`` (0 to 1, higher is better) for every whole text.
 
-    All rows and columns of ``docs`` are returned; a column named ``score`` is replaced.
+    All rows and columns of ``docs`` are returned; a column of that name is replaced.
     NULL counts as empty, and an empty text has a score too."""
     ensure_importable(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score")
+    docs = docs.drop(score_col)
     at = docs.columns.index(text_col)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, at):
             scores, _ = shared.value.forward(*passages(part.column(at)))
-            yield pa.record_batch([*part.columns, pa.array(scores.astype(np.float64))], names=[*part.schema.names, "score"])
+            yield pa.record_batch([*part.columns, pa.array(scores.astype(np.float64))], names=[*part.schema.names, score_col])
 
-    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))

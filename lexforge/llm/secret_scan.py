@@ -22,6 +22,8 @@ RULES = [
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
+# Texts without a match of any pattern have no secrets.
+_ANY = "|".join(f"(?:{pattern})" for _, pattern, *_ in RULES)
 _SPANS = "array<struct<start: long, kind: int, end: long>>"
 _LEDGER = f"blob string, rules string, spans {_SPANS}"
 
@@ -60,11 +62,13 @@ def _versions(docs: DataFrame, text_col: str) -> DataFrame:
 def update_ledger(docs: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
     """Scan the contents of ``docs`` that are new to the current rules.
 
+    Of each content the hash is shuffled, and the text only where some pattern matches.
     Returns the ledger's contents that have secrets, as ``blob, spans``."""
     spark = docs.sparkSession
     read = lambda: spark.read.schema(_LEDGER).parquet(ledger).where(F.col("rules") == RULES_VERSION)
     versions = _versions(docs, text_col).select(F.col("_lexforge_blob").alias("blob"), F.col("_lexforge_text").alias("text"))
-    unseen = versions.join(read().select("blob"), "blob", "left_anti").dropDuplicates(["blob"])
+    unseen = (versions.join(read().select("blob"), "blob", "left_anti")
+              .select("blob", F.when(F.col("text").rlike(_ANY), F.col("text")).alias("text")).dropDuplicates(["blob"]))
     # A content without secrets is in the ledger too, with no spans.
     unseen.select("blob", F.explode_outer(F.concat(*[_matches(F.col("text"), k) for k in range(len(RULES))])).alias("m")).transform(
         _spans).select("blob", F.lit(RULES_VERSION).alias("rules"), "spans").write.mode("append").option(
@@ -86,7 +90,10 @@ def scan_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
 
 
 def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """All rows and columns of ``docs``, with ``mark`` in place of each secret in the text."""
+    """All rows and columns of ``docs``, with ``mark`` in place of each secret in the text.
+
+    Rows without a match of any pattern stay where they are; only the others are joined
+    with the findings.  A NULL text stays NULL; an empty table gives an empty result."""
     found = update_ledger(docs, ledger, text_col).select(F.col("blob").alias("_lexforge_blob"), F.col("spans").alias("_lexforge_spans"))
     text = F.col(text_col)
     part = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
@@ -97,9 +104,10 @@ def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_co
         return F.struct(F.concat(done["text"], gap).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     redacted = F.aggregate("_lexforge_spans", start, add, lambda done: F.concat(done["text"], part(done["end"], F.char_length(text).cast("long"))))
-    joined = salted_join(_versions(docs, text_col), found, ["_lexforge_blob"], F.col(id_col), "left")
+    matching = F.coalesce(text.rlike(_ANY), F.lit(False))
+    joined = salted_join(_versions(docs.where(matching), text_col), found, ["_lexforge_blob"], F.col(id_col), "left")
     return joined.select(*[F.when(F.col("_lexforge_spans").isNull(), text).otherwise(redacted).alias(c) if c == text_col else F.col(f"`{c}`")
-                           for c in docs.columns])
+                           for c in docs.columns]).union(docs.where(~matching))
 
 
 def span_list(spans: Column) -> Column:

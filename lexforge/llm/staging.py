@@ -19,6 +19,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread:
 
     Rows of one hot key in ``left`` are spread over ``salts`` tasks by ``spread``;
     ``right`` is repeated once per salt."""
-    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    dealt = left.withColumn("_lexforge_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    copies = right.withColumn("_lexforge_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [*keys, "_lexforge_salt"], how).drop("_lexforge_salt")

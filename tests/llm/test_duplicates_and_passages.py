@@ -6,10 +6,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lexforge.llm.exact_dedup import exact_duplicates
-from lexforge.llm.near_dedup import near_duplicates
+from lexforge.llm.near_dedup import common_shingles, linked, near_duplicates
 from lexforge.llm.repeated_passages import remove_repeated_passages
 from tests.llm.documents import frame, odd_rows, table_rows
 
@@ -80,6 +81,15 @@ def test_near_duplicates(spark, rows, size, threshold):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("fifth", [1, 5369, 10_001, 33_333])
+def test_very_long_texts_at_exactly_the_threshold_are_linked(fifth):
+    whole = np.arange(5 * fifth, dtype=np.uint64)
+    most = whole[:4 * fifth]
+    common = common_shingles([whole], [most, most[:-1]])
+    assert common.tolist() == [[4 * fifth, 4 * fifth - 1]]
+    assert linked(common, np.array([[5 * fifth, 5 * fifth]]), 0.8).tolist() == [[True, False]]
+
+
 def test_repeated_passages(spark, rows):
     rows = [r for r in rows if r[0] is not None]
     size, first, unique = 20, {}, sorted(set(rows), key=lambda r: r[0])
