@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from lexforge.llm.staging import staged
 from tests.llm.documents import frame, prose
 
 
@@ -34,3 +37,14 @@ def test_one_row_stays_of_near_duplicates_with_repeated_or_missing_ids(spark, da
     rows = [(5, a), (5, a), (3, b), (None, b), (9, b + " end"), (None, c), (None, c), (None, c), (5, d), (None, None), (None, None)]
     got = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, rows), data_root).collect()
     assert Counter((r.doc_id, r.text) for r in got) == Counter([(5, a), (3, b), (None, c), (5, d), (None, None), (None, None)])
+
+
+def test_stages_on_an_empty_table_and_with_clashing_columns(spark, data_root):
+    folder, names = f"{data_root}/sf0.001", ["_salt", "_row", "score", "_key"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({c: F.col("doc_id").cast("string") for c in names})
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        assert stage(spark, docs.limit(0), folder).count() == 0
+        if n < len(corpus_pipeline.STAGES) - 1:
+            docs = staged(stage(spark, docs, folder), "stage")
+            rows = docs.select("doc_id", *names).collect()
+            assert rows and all(r[c] == str(r.doc_id) for r in rows for c in names)
