@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the one before it kept.  Stages take the session, the
-documents and the folder of tables, and are written out between each other.
+documents and the folder of tables, and are written out between each other.  A NULL
+text counts as empty where it is scored or packed and stays NULL elsewhere; an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from lexforge.llm.staging import staged
 from lexforge.session import fresh_dir, table
 
 
+# Columns added for a while; others of the documents may have any name.
+SCORE, ROW = "_lexforge_score", "_lexforge_row"
+
+
 def _same_columns(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length of the new text where there is one."""
     return changed.select(*[F.char_length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
@@ -24,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that the quality classifier rejects."""
     labels = table(spark, sf_dir, "labels").where(~F.expr(HELD_OUT.format("doc_id")))
     model = quality.train_quality(docs, labels)
-    return quality.score_quality(docs, model).where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    return quality.score_quality(docs, model, score_col=SCORE).where(F.col(SCORE) >= quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +42,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep one row of each group of near duplicates: the one with the smallest id, NULL ids last.
 
     Rows are told apart by a key of their own, as ids may be repeated or missing."""
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_dedup.near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    members = staged(rows.select("_row", "doc_id").join(groups, "_row"), "duplicate-groups")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first["_row"].alias("_row"))
-    dropped = members.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    rows = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_dedup.near_duplicates(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    members = staged(rows.select(ROW, "doc_id").join(groups, ROW), "duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first[ROW].alias(ROW))
+    # Written first, so that its size is known: while it is small no text is shuffled.
+    dropped = staged(members.select(ROW).join(kept, ROW, "left_anti"), "dropped-rows")
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
