@@ -343,6 +343,12 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return TK.read_sequences(spark, _tokenized_dir(spark, data_dir)).select(*TK.CORPUS_COLUMNS)
 
 
+def build_classifier_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced, shuffled and batched id sequences with one-hot labels, to train a classifier on."""
+    rows, state = cleaned(spark, data_dir)
+    return TK.classifier_dataset(rows, state.label_df(spark), len(state.labels), fresh_dir(spark, "build_classifier_dataset"))
+
+
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     seqs = TK.read_sequences(spark, _tokenized_dir(spark, data_dir))
     return P.batch_summary(seqs.where(F.col("split") == "train"))

@@ -17,7 +17,7 @@ from lexforge.operators.words import (CONTENT_TAGS, keep_tagged, map_word_forms
                                       pos_tags, remove_stop_words as drop_stop_words, tag_lexicon,
                                       word_form_table)
 from lexforge.plans.cleaning import stop_word_lists
-from lexforge.session import table
+from lexforge.session import fresh_dir, table
 from lexforge.sources.raw import read_raw as read_raw_table
 
 
@@ -93,8 +93,13 @@ def _text_step(spark: SparkSession, data_dir: str, step) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records with the declared columns and types, values unchanged."""
-    return raw_records(spark, data_dir)
+    """Raw records with the declared columns and types, values unchanged.
+
+    Rows that break the schema are written to a folder ``read_raw-rejected-...`` under the
+    shared root."""
+    found = read_raw_table(spark, f"{data_dir.rstrip('/')}/raw_records.parquet")
+    found.rejected.write.parquet(fresh_dir(spark, "read_raw-rejected"))
+    return found.data
 
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:

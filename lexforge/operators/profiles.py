@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lexforge.config import UNK_ID
 from lexforge.functions.text import content_tokens, normalize_lang, split_tokens, token_rows
-from lexforge.operators.sketches import heavy_hitters
 from lexforge.operators.vocab import Vocabulary, decode, encode
 
 
@@ -82,12 +81,14 @@ def approx_vocabulary_size(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"))
 
 
-def approx_top_words(train: DataFrame, k: int = 20, capacity: int = 2_000) -> DataFrame:
-    """(token, n_est) for the k most frequent train tokens, one bounded pass."""
+def approx_top_words(train: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """(token, n_est) for the k most frequent train tokens, one bounded pass.
+
+    A sketch that tracks m tokens is off by at most about 3.5 / m of all tokens."""
     toks = token_rows(train, content_tokens("text"))
-    est = heavy_hitters(toks, "token", capacity=capacity)
-    return (est.orderBy(F.desc("n_est"), F.asc("token")).limit(k)
-            .select("token", F.col("n_est").cast("double").alias("n_est")))
+    top = toks.select(F.expr(f"approx_top_k(token, {k}, {tracked})").alias("_top"))
+    return top.select(F.explode("_top").alias("_t")).select("_t.item", "_t.count").toDF("token", "n_est").withColumn(
+        "n_est", F.col("n_est").cast("double"))
 
 
 def approx_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,52 +1,13 @@
-"""Bounded-memory estimates: frequent items and top-k per group.
-
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
-per partition.  Each Arrow batch is counted exactly, merged into the summary,
-and the summary is pruned by subtracting the (capacity+1)-th largest count.
-Summaries of different partitions are added; the estimate of any item is at
-most N / (capacity + 1) below its true count and never above it (Agarwal et
-al., "Mergeable Summaries", 2012).  Memory per task is O(capacity), whatever
-the number of distinct items.
-"""
+"""The first rows of every group."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lexforge.session import ensure_importable
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(items: DataFrame, item: str, *, capacity: int = 2_000) -> DataFrame:
-    """(item, n_est) Misra-Gries estimates over a one-column item table."""
-    ensure_importable(items.sparkSession)
-    schema = f"`{item}` string, n_est long"
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b[item].dropna().value_counts()
-            if counts.empty:
-                continue
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _prune(summary, capacity)
-        yield pd.DataFrame({item: summary.index.astype(object), "n_est": summary.values.astype("int64")})
-
-    partial = items.select(item).mapInPandas(summarize, schema)
-    return partial.groupBy(item).agg(F.sum("n_est").alias("n_est"))
-
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, *,
                     tie_key: str, rank: str = "rank", salt_buckets: int = 64) -> DataFrame:

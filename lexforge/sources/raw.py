@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 import pandas as pd
@@ -27,6 +28,7 @@ RAW_SCHEMA = StructType([
     StructField("ingested_at", TimestampType()),
 ])
 CORRUPT = "_corrupt_record"
+NESTED = (ArrayType, MapType, StructType)
 
 
 def spark_parallel(df: DataFrame) -> DataFrame:
@@ -55,12 +57,12 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: Struc
 
     Columns missing from the files read as NULL.  For CSV and JSON a row that
     breaks the schema goes to ``rejected`` with its raw text in ``raw``.  Parquet files carry
-    their own types, so a type clash there fails the read instead."""
+    their own types: where they differ from the declared ones, values are cast, and a row
+    with a value that a cast would lose or change goes to ``rejected`` as JSON."""
     ensure_importable(spark)
     fmt = fmt.lower()
     if fmt == "parquet":
-        data = spark_parallel(spark.read.schema(schema).parquet(path))
-        return RawRead(data, spark.createDataFrame([], "raw string"))
+        return _read_parquet(spark, path, schema)
     if fmt == "text":
         lines = spark.read.options(**options).text(path)
         cols = [F.col("value").alias(f.name) if f.name == "text" else F.lit(None).cast(f.dataType).alias(f.name)
@@ -78,6 +80,31 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", schema: Struc
     return split_rejected(frame, schema.fieldNames())
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> RawRead:
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without any file
+            raise
+        stored = spark.createDataFrame([], schema)
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    clashing = [f for f in schema.fields if types.get(f.name, f.dataType).simpleString() != f.dataType.simpleString()]
+    if not clashing:
+        return RawRead(spark_parallel(spark.read.schema(schema).parquet(path)), spark.createDataFrame([], "raw string"))
+    values, broken = {}, F.lit(False)
+    for f in clashing:
+        value = F.col(f.name)
+        if isinstance(f.dataType, NESTED):
+            values[f.name] = F.from_json(value.cast("string"), f.dataType)
+        else:
+            values[f.name] = value.cast("string").try_cast(f.dataType) if isinstance(types[f.name], NESTED) else value.try_cast(f.dataType)
+            if not isinstance(types[f.name], (StringType, *NESTED)):  # such as a fraction read as an integer
+                broken |= value.isNotNull() & ~values[f.name].try_cast(types[f.name]).eqNullSafe(value)
+        broken |= value.isNotNull() & values[f.name].isNull()
+    columns = [values.get(f.name, F.col(f.name) if f.name in types else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    return split_rejected(stored.select(*columns, F.when(broken, F.to_json(F.struct("*"))).alias(CORRUPT)), schema.fieldNames())
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> RawRead:
     """CSV files with a header, split into records per file on executors (quoted
     text kept exactly), columns matched by header name, values typed with
@@ -103,7 +130,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> RawRead:
     texts = files.mapInPandas(parse, out_schema)
     def typed_value(f: StructField):
         # CSV holds text; array, map and struct columns are read as JSON text.
-        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+        if isinstance(f.dataType, NESTED):
             return F.from_json(F.col(f.name), f.dataType)
         return F.col(f.name).try_cast(f.dataType)
 

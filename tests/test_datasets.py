@@ -150,3 +150,29 @@ def test_classifier_beats_majority(spark, sf001):
     majority = Counter(r.label_id for r in preds).most_common(1)[0][1] / len(preds)
     assert acc >= 0.75 and acc >= majority + 0.30, (acc, majority)
     assert math.isfinite(acc) and os.path.isdir(sf001)
+
+
+def test_classifier_dataset(spark, sf0001):
+    got = corpus_jobs.build_classifier_dataset(spark, sf0001).collect()
+    corpus = corpus_jobs.clean_corpus(spark, sf0001).where("split <> 'test' AND text IS NOT NULL AND label_id IS NOT NULL").collect()
+    ids = {r.rec_id: r.ids for r in corpus_jobs.tokenize_corpus(spark, sf0001).collect()}
+    labels = {r.rec_id: r.label_id for r in corpus}
+    classes = max(labels.values()) + 1
+    for r in got:
+        assert r.ids == ids[r.rec_id] and len(r.ids) == 150
+        assert r.label_id == labels[r.rec_id] and r.one_hot == [int(i == r.label_id) for i in range(classes)]
+        assert (r.batch_id, r.batch_pos) == divmod(r.position, 32)
+    rows = Counter((r.split, r.rec_id) for r in corpus)
+    sizes = Counter(r.label_id for r in corpus if r.split == "train")
+    found = Counter((r.split, r.rec_id) for r in got)
+    for (split, rec_id), n in rows.items():
+        times = max(sizes.values()) / sizes[labels[rec_id]] if split == "train" else 1
+        assert n * int(times) <= found[split, rec_id] <= n * -int(-times // 1)
+    assert set(Counter(r.label_id for r in got if r.split == "train").values()) == {max(sizes.values())}
+    for split in ("train", "val"):
+        part = sorted((r for r in got if r.split == split), key=lambda r: r.position)
+        assert [r.position for r in part] == list(range(len(part)))
+        if split == "val":
+            assert [r.rec_id for r in part] == sorted(r.rec_id for r in part) and {r.copy_idx for r in part} == {0}
+    apart = [r.position for r in got if r.split == "train" and r.rec_id == max(found, key=found.get)[1]]
+    assert max(apart) - min(apart) >= len(apart)  # copies don't lie side by side

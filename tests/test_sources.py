@@ -180,3 +180,20 @@ def test_read_raw_csv_keeps_quoted_text_exactly(spark, tmp_path):
     assert sorted((r.rec_id, r.text, r.lang) for r in got.data.collect()) == [(1, "a\r\nb", None), (2, "", None),
                                                                               (3, None, None)]
     assert [r.raw for r in got.rejected.collect()] == ["x,notanumber"]
+
+
+def test_parquet_values_that_do_not_fit_the_declared_types_are_set_aside(spark, tmp_path):
+    # Rows made up for the test: keys as text, a fraction where an integer is declared, tags as JSON.
+    path = str(tmp_path / "clash")
+    spark.createDataFrame([("1", 5.0, "a", '["x", "y"]'), ("two", 5.0, "b", None), ("3", 2.5, "c", None), (None, None, None, None),
+                           ("5", 1.0, "", "no list")], "rec_id string, source_id double, text string, tags string").write.parquet(path)
+    got = read_raw(spark, path)
+    assert got.data.schema.simpleString() == RAW_SCHEMA.simpleString()
+    assert sorted([tuple(r) for r in got.data.select("rec_id", "source_id", "text", "tags", "label").collect()], key=str) == [
+        (1, 5, "a", ["x", "y"], None), (None, None, None, None, None)]
+    assert sorted(json.loads(r.raw)["rec_id"] for r in got.rejected.collect()) == ["3", "5", "two"]
+
+
+def test_parquet_folder_without_files_is_an_empty_corpus(spark, tmp_path):
+    got = read_raw(spark, str(tmp_path))
+    assert got.data.count() == 0 and got.data.columns == RAW_SCHEMA.fieldNames()
