@@ -22,17 +22,15 @@ def _with_lengths(cleaned: DataFrame) -> DataFrame:
 
 
 def vocabulary_coverage(cleaned: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(split, lang, tokens, unknown, unknown_share) over cleaned rows."""
+    """(split, lang, tokens, unknown, unknown_share) over cleaned rows; NULL texts have no tokens."""
     ids = encode(F.array_join(content_tokens("text"), " "), vocab)
     per_row = cleaned.select(
         "split", normalize_lang("lang").alias("lang"), F.col("text").isNotNull().alias("_has"),
         F.size(content_tokens("text")).alias("_n"), ids.alias("_ids"))
     per_row = per_row.withColumn("_unk", F.size(F.filter("_ids", lambda i: i == UNK_ID)))
     agg = (per_row.groupBy("split", "lang")
-           .agg(F.sum(F.when(F.col("_has"), F.col("_n"))).cast("long").alias("tokens"),
-                F.sum(F.when(F.col("_has"), F.col("_unk"))).cast("long").alias("unknown"),
-                F.count(F.when(F.col("_has"), 1)).alias("_rows"))
-           .where(F.col("_rows") > 0).drop("_rows"))
+           .agg(F.sum(F.when(F.col("_has"), F.col("_n")).otherwise(0)).cast("long").alias("tokens"),
+                F.sum(F.when(F.col("_has"), F.col("_unk")).otherwise(0)).cast("long").alias("unknown")))
     return agg.withColumn("unknown_share",
                           F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens")))
 

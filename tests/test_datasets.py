@@ -10,6 +10,8 @@ from collections import Counter
 import pytest
 
 from lexforge.jobs import corpus_jobs, service_jobs
+from lexforge.operators.profiles import vocabulary_coverage
+from lexforge.operators.vocab import fit_vocabulary
 from tests import reference as ref
 from tests.conftest import same_rows
 
@@ -83,9 +85,7 @@ def test_vocabulary_coverage(spark, sf001, corpus, cleaned_all):
     vocab = set(ref.vocabulary(corpus))
     per = {}
     for r, split, text in cleaned_all:
-        if text is None:
-            continue
-        toks = [t for t in text.split(" ") if t not in ("<start>", "<end>")]
+        toks = [t for t in (text or "<start>").split(" ") if t not in ("<start>", "<end>")]
         c = per.setdefault((split, ref.norm(r["lang"])), [0, 0])
         c[0] += len(toks)
         c[1] += sum(t not in vocab for t in toks)
@@ -93,6 +93,12 @@ def test_vocabulary_coverage(spark, sf001, corpus, cleaned_all):
     same_rows(corpus_jobs.vocabulary_coverage(spark, sf001), want)
 
 
+def test_vocabulary_coverage_of_languages_without_any_text(spark):
+    rows = spark.createDataFrame([("train", "en", "<start> a b <end>"), ("val", "fr", None)], "split string, lang string, text string")
+    vocab = fit_vocabulary(rows.where("split = 'train'"), "text")
+    same_rows(vocabulary_coverage(rows, vocab), [("train", "en", 2, 0, 0.0), ("val", "fr", 0, 0, None)])
+
+
 def test_approximations_within_bounds(spark, sf001, corpus, cleaned_all):
     exact = {}
     for _, split, text in cleaned_all:
