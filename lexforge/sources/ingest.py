@@ -188,7 +188,7 @@ def read_csv_exports(spark: SparkSession, root: str, bucket: str = "corpus-raw")
     tells a quoted empty field ('') from an unquoted one (NULL).  The parsed
     rows are checkpointed once and split into records and quarantine."""
     ensure_importable(spark)
-    objects = download_objects(spark, root, bucket).where(F.col("object_name").endswith(".csv"))
+    objects = download_objects(spark, root, bucket, suffix=".csv")
     parsed = objects.select("object_name", "content").mapInPandas(_parse_csv_objects, CSV_PARSED_SCHEMA)
     shared_root(spark)
     parsed = parsed.checkpoint(eager=True)
