@@ -4,24 +4,29 @@ JSON-lines objects are read whole, split into numbered lines and parsed in the
 JVM as VARIANT values, whose types are checked exactly: an integer ``rec_id``,
 a string ``text``, and strings or nothing for ``doc_key``, ``lang`` and
 ``label``.  Other non-empty lines go to a quarantine with their object and
-line number.  CSV exports are split into records per object on executors,
-keeping quoted multi-line text exactly; malformed records go to a quarantine
-with their raw text.
+line number.  CSV exports are read as streams on executors, keeping quoted
+multi-line text exactly; malformed records go to a quarantine with their raw text.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import posixpath
 import re
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import BinaryIO
 
 import pandas as pd
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexforge.session import ensure_importable, shared_root
+from lexforge.session import shared_root
 from lexforge.sources.files import filesystem
-from lexforge.sources.objects import download_objects
+from lexforge.sources.objects import list_store
 
 RECORD_COLUMNS = ("rec_id", "doc_key", "lang", "text", "label")
 JSONL_COLUMNS = ("object_name", "line_no", *RECORD_COLUMNS)
@@ -101,96 +106,66 @@ def read_jsonl_objects(spark: SparkSession, root: str, bucket: str = "corpus-raw
     return parse_record_lines(object_lines(named.where(not_temporary(F.col("object_name")))))
 
 
-def csv_records(text: str):
-    """Split CSV text into records: (fields, quoted flags, raw record text).
-
-    Standard quoting: a field that starts with a double quote runs to the
-    matching quote, with doubled quotes standing for one; line breaks inside
-    it are kept exactly (CR LF stays CR LF).  Records end at LF, CR LF or CR
-    outside quotes.  ``raw`` is the record without its line ending."""
-    i, n = 0, len(text)
-    while i < n:
-        start = i
-        fields, quoted, buf = [], [], []
-        in_quotes = was_quoted = False
-        at_field_start = True
-        end = n
-        while i < n:
-            c = text[i]
-            if in_quotes:
-                if c == '"':
-                    if i + 1 < n and text[i + 1] == '"':
-                        buf.append('"')
-                        i += 2
-                        continue
-                    in_quotes = False
-                else:
-                    buf.append(c)
-                i += 1
-                continue
-            if c == '"' and at_field_start:
-                in_quotes = was_quoted = True
-                at_field_start = False
-                i += 1
-                continue
-            if c == ",":
-                fields.append("".join(buf))
-                quoted.append(was_quoted)
-                buf, was_quoted, at_field_start = [], False, True
-                i += 1
-                continue
-            if c in "\r\n":
-                end = i
-                i += 2 if c == "\r" and i + 1 < n and text[i + 1] == "\n" else 1
-                break
-            buf.append(c)
-            at_field_start = False
-            i += 1
-        else:
-            end = n
-        fields.append("".join(buf))
-        quoted.append(was_quoted)
-        yield fields, quoted, text[start:end]
+def csv_records(stream: BinaryIO) -> Iterator[tuple[list[str | None], str]]:
+    """Fields and raw text of each record of a CSV file, header included, read as a stream.
+
+    Line breaks inside quotes stay as they are.  An empty field is None, a quoted empty
+    one ''.  Records end at LF, CR LF or CR; ``raw`` is the record without that."""
+    taken: list[str] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline=""):
+            taken.append(line)
+            yield line
+
+    csv.field_size_limit(sys.maxsize)
+    for fields in csv.reader(lines(), quoting=csv.QUOTE_NOTNULL):
+        raw = "".join(taken)
+        taken.clear()
+        yield fields, raw.removesuffix("\n").removesuffix("\r")
 
 
 CSV_PARSED_SCHEMA = ("object_name string, rec_id bigint, doc_key string, lang string, text string, "
                      "label string, raw string, good boolean")
+PARSED_CHARS = 16 << 20  # handed on at once, or one longer record
 MAX_INTEGER_CHARS = 100  # more are malformed, however many zeros lead
 _INTEGER = re.compile(r"[+-]?[0-9]+")
 
 
-def _parse_csv_objects(batches):
-    for b in batches:
-        out = []
-        for name, content in zip(b["object_name"], b["content"]):
-            text = bytes(content).decode("utf-8-sig", errors="replace")
-            records = csv_records(text)
-            next(records, None)  # header
-            for fields, quoted, raw in records:
-                values = [f if (f or q) else None for f, q in zip(fields, quoted)]
-                rec = values[0] if values else None
-                ok = (len(values) == 5 and rec is not None and len(rec) <= MAX_INTEGER_CHARS
-                      and _INTEGER.fullmatch(rec) is not None
-                      and -(2 ** 63) <= int(rec) < 2 ** 63)
-                if ok:
-                    out.append((name, int(rec), *values[1:], None, True))
-                else:
-                    out.append((name, None, None, None, None, None, raw, False))
-        yield pd.DataFrame(out, columns=["object_name", "rec_id", "doc_key", "lang", "text", "label", "raw", "good"])
+def _export_row(name: str, fields: list[str | None], raw: str) -> tuple:
+    rec = fields[0] if len(fields) == 5 else None
+    if rec and len(rec) <= MAX_INTEGER_CHARS and _INTEGER.fullmatch(rec) and -(2 ** 63) <= int(rec) < 2 ** 63:
+        return name, int(rec), *fields[1:], None, True
+    return name, None, None, None, None, None, raw, False
 
 
 def read_csv_exports(spark: SparkSession, root: str, bucket: str = "corpus-raw") -> Ingested:
     """Records of every ``*.csv`` export in ``bucket``; malformed records are
     quarantined with their raw text.
 
-    Each object is parsed whole on an executor by ``csv_records``, which keeps
-    quoted text exactly (Spark's CSV reader rewrites CR LF inside quotes) and
-    tells a quoted empty field ('') from an unquoted one (NULL).  The parsed
-    rows are checkpointed once and split into records and quarantine."""
-    ensure_importable(spark)
-    objects = download_objects(spark, root, bucket, suffix=".csv")
-    parsed = objects.select("object_name", "content").mapInPandas(_parse_csv_objects, CSV_PARSED_SCHEMA)
+    Each object is read as a stream by one task, with Python's csv module: Spark's reader
+    can't return the raw text of a record whose number is missing, nor tell a quoted
+    carriage return at the end of a line from the line's own.  The parsed rows are
+    checkpointed once and split into records and quarantine."""
+    listing = list_store(spark, root, bucket).where(F.col("object_name").endswith(".csv"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = filesystem(root)
+        columns = ["object_name", *RECORD_COLUMNS, "raw", "good"]
+        for name in (name for b in batches for name in b["object_name"]):
+            with fs.open_input_stream(posixpath.join(base, bucket, name)) as stream:
+                rows, held = [], 0
+                for fields, raw in islice(csv_records(stream), 1, None):
+                    rows.append(_export_row(name, fields, raw))
+                    held += len(raw)
+                    if held >= PARSED_CHARS:
+                        yield pd.DataFrame(rows, columns=columns).astype({"rec_id": "Int64"})
+                        rows, held = [], 0
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns).astype({"rec_id": "Int64"})
+
     shared_root(spark)
-    parsed = parsed.checkpoint(eager=True)
+    objects = listing.select("object_name").repartition(spark.sparkContext.defaultParallelism)
+    parsed = objects.mapInPandas(parse, CSV_PARSED_SCHEMA).checkpoint(eager=True)
     return Ingested(parsed.where("good").select("object_name", *RECORD_COLUMNS),
                     parsed.where(~F.col("good")).select("object_name", "raw"))

@@ -7,6 +7,7 @@ aside with their raw form instead of being returned as data.
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -118,11 +119,10 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> RawRead:
         for b in batches:
             rows = []
             for content in b["content"]:
-                records = csv_records(bytes(content).decode("utf-8-sig", errors="replace"))
-                header = next(records, None)
-                cols = header[0] if header else []
-                for fields, quoted, raw in records:
-                    values = dict(zip(cols, [f if (f or q) else None for f, q in zip(fields, quoted)]))
+                records = csv_records(io.BytesIO(content))
+                cols, _ = next(records, ([], ""))
+                for fields, raw in records:
+                    values = dict(zip(cols, fields))
                     rows.append([values.get(n) for n in names] + [raw, len(fields) == len(cols)])
             yield pd.DataFrame(rows, columns=names + ["raw", "_fits"])
 

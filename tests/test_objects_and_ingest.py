@@ -4,6 +4,7 @@ here with awkward names, empty content and malformed lines."""
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -109,6 +110,34 @@ def test_csv_ingest_multiline_and_quarantine(spark, tmp_path):
     assert sorted(r.raw for r in got.quarantine.collect()) == ["4,k,en,t", "x,k,en,t,l"]
 
 
+def test_csv_records_of_any_line_ending_and_length():
+    long = "x" * 200_000
+    # Made-up records; some break the quoting rules.
+    given = ('\ufeffa,b\r\n"1\r","2\r"\r\n,""\n"a ""b"" ,\n",c"d\rlone,cr\r\n\n' + long + ',"' + long + '\n"\r\n"open,\nend').encode()
+    assert list(I.csv_records(io.BytesIO(given))) == [
+        (["a", "b"], "a,b"), (["1\r", "2\r"], '"1\r","2\r"'), ([None, ""], ',""'), (['a "b" ,\n', 'c"d'], '"a ""b"" ,\n",c"d'),
+        (["lone", "cr"], "lone,cr"), ([], ""), ([long, long + "\n"], f'{long},"{long}\n"'), (["open,\nend"], '"open,\nend')]
+    assert list(I.csv_records(io.BytesIO(b""))) == []
+
+
+def test_listing_walks_all_levels(spark, tmp_path):
+    root = tmp_path / "store"
+    names = ["top", "a/b/c/d/e/deep", *(f"wide{i}/{j}" for i in range(12) for j in range(3)), "a/.b/_c"]
+    for name in names:
+        path = root / "one" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(name.encode())
+    (root / "two" / "empty").mkdir(parents=True)
+    (root / "stray").write_bytes(b"in no bucket")
+    (root / ".staging").mkdir()
+    (root / ".staging" / "unfinished").write_bytes(b"x")
+    want = [("one", n, len(n)) for n in names]
+    same_rows(O.list_store(spark, str(root)).drop("modified_at"), want)
+    same_rows(O.list_store(spark, str(root), "one").drop("modified_at"), want)
+    for missing in ("two", "three", ".staging"):
+        assert O.list_store(spark, str(root), missing).isEmpty()
+
+
 def test_stored_objects_survive_roundtrip(spark, sf001, tmp_path):
     objs = spark.read.parquet(f"{sf001}/stored_objects.parquet")
     root = str(tmp_path / "store")
