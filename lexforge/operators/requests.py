@@ -4,9 +4,9 @@ A request counts unless its path is exactly ``/metrics`` (the scrape
 endpoint); a re-delivered log line (same ``req_id``) counts once.  Counts are
 per 15-second tumbling window of the serving time, aligned to the epoch.
 
-The running total is computed without a single-partition window: window counts
-are grouped by UTC day, day totals (one row per day) give each day's starting
-offset, and a window partitioned by day adds the counts inside the day.
+For the running total, window counts are grouped by UTC day: the totals of all
+earlier days, one row a day, give each day's start, and a window partitioned by day
+adds the counts inside the day.
 """
 
 from __future__ import annotations
@@ -15,11 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lexforge.operators.common import collect_bounded
-
 METRICS_PATH = "/metrics"
 WINDOW = "15 seconds"
-MAX_DAYS = 1_000_000
 
 
 def counted_requests(log: DataFrame) -> DataFrame:
@@ -41,20 +38,14 @@ def window_counts(counted: DataFrame, window: str = WINDOW) -> DataFrame:
 
 def with_running_total(counts: DataFrame) -> DataFrame:
     """Add running_total: counted requests in windows up to and including this one."""
-    spark = counts.sparkSession
-    day = utc_day("window_start")
-    staged = counts.withColumn("_day", day)
-    days = collect_bounded(staged.groupBy("_day").agg(F.sum("requests").alias("_n")), MAX_DAYS, "days")
-    offsets, running = [], 0
-    for r in sorted(days, key=lambda r: r["_day"]):
-        offsets.append((r["_day"], running))
-        running += r["_n"]
-    off = spark.createDataFrame(offsets, "_day date, _off long")
-    w = (Window.partitionBy("_day").orderBy("window_start")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (staged.join(F.broadcast(off), "_day")
-            .withColumn("running_total", (F.col("_off") + F.sum("requests").over(w)).cast("long"))
-            .drop("_day", "_off"))
+    counts = counts.withColumn("_day", utc_day("window_start"))
+    earlier_days = Window.partitionBy(F.lit(0)).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (counts.groupBy("_day").agg(F.sum("requests").alias("_n"))
+            .select("_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before")))
+    in_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("_in_day", F.sum("requests").over(in_day)).join(days, "_day")
+            .withColumn("running_total", (F.col("_before") + F.col("_in_day")).cast("long"))
+            .drop("_day", "_before", "_in_day"))
 
 
 def request_counts(log: DataFrame, window: str = WINDOW) -> DataFrame:
