@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexforge.llm.staging import staged
+from lexforge.llm.staging import salted_join, staged
 from lexforge.llm.word_hashes import Words, mixed, text_slices, word_hashes
 from lexforge.session import ensure_importable
 
@@ -248,8 +248,8 @@ def _open_members(met: DataFrame, threshold: float) -> DataFrame:
     largest = (members.groupBy("leader", "rep_root").agg(F.count("*").alias("n"), F.max("most").alias("most"))
                .groupBy("leader").agg(F.max(F.struct("n", "rep_root", "most")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
                .where("groups > 1").select("leader", F.col("main.rep_root").alias("main"), "n", (F.col("n") - F.col("main.n")).alias("outsiders")))
-    marked = members.join(largest, "leader").withColumn("outsider", F.col("rep_root") != F.col("main"))
+    marked = salted_join(members, largest, ["leader"], F.col("rep")).withColumn("outsider", F.col("rep_root") != F.col("main"))
     reach = marked.where("outsider").groupBy("leader").agg(F.max("most").alias("reach"))
     blocks = lambda n, size: F.ceil(F.col(n) / size).cast("long")
-    return (marked.join(reach, "leader").where(F.col("outsider") | (F.col("least") - F.col("reach") <= 1 - threshold))
+    return (salted_join(marked, reach, ["leader"], F.col("rep")).where(F.col("outsider") | (F.col("least") - F.col("reach") <= 1 - threshold))
             .select("leader", "rep", "rep_root", "outsider", blocks("outsiders", OUTSIDERS).alias("outside_blocks"), blocks("n", MEMBERS).alias("member_blocks")))
