@@ -215,7 +215,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     Returns ``lang, words, n``; a row without words has the language's number of words."""
     ensure_importable(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    batches = staged(rows.mapInArrow(_encoded, "batch long, lang string, n long, words array<string>, codes array<int>"), "word-codes")
+    batches = staged(rows.mapInArrow(_encoded, "batch long, lang string, n long, words array<string>, codes array<int>"), "word-codes", rows_per_file=1)
     totals = batches.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.array().cast("array<string>").alias("words"), "n")
     ranges = max(16, -(-(batches.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS))
 
@@ -226,7 +226,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 _asked(size, ranges, min_count), "range int, batch long, keys array<long>, times array<int>")
             told = (asked.groupBy("range").applyInArrow(_frequent(min_count), "batch long, keys array<long>")
                     .groupBy("batch").agg(F.flatten(F.collect_list("keys")).alias("keys")))
-            batches = staged(batches.select("batch", "lang", "words", "codes").join(told, "batch", "left").mapInArrow(_narrowed(size), _OPEN_SQL), "open-windows")
+            batches = staged(batches.select("batch", "lang", "words", "codes").join(told, "batch", "left").mapInArrow(_narrowed(size), _OPEN_SQL),
+                             "open-windows", rows_per_file=1)
         else:
             batches = batches.mapInArrow(_longest, _OPEN_SQL)
         more = batches.select("batch", "lang", "words", "closed", "times")

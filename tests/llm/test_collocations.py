@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from lexforge.llm.collocations import collocations
+from lexforge.llm.collocations import collocations, phrase_counts
+from lexforge.session import shared_root
 from tests.llm.documents import CLASHING, odd_rows, table_rows
 
 
@@ -62,3 +65,14 @@ def test_phrases(spark, data_root, source, least, top):
     docs = spark.createDataFrame([(*r, *"?" * (len(CLASHING) + 3)) for r in rows], schema).repartition(3)
     got = [tuple(r) for r in collocations(docs, min_count=least, top=top).orderBy("lang", "rank").collect()]
     assert got == sorted(expected(rows, least, top))
+
+
+def test_batches_of_text_lie_in_files_of_their_own(spark):
+    """Spark reads many rows of one file at once, and each of these holds megabytes."""
+    folders = lambda: set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/lexforge/*"))
+    before = folders()
+    docs = spark.createDataFrame([(lang, "a b c a b c") for lang in ("en", "de", "fr")], "lang string, text string").coalesce(1)
+    assert phrase_counts(docs, min_count=2).where("size(words) = 3").count() == 3
+    files = [f for folder in folders() - before for f in glob.glob(f"{folder}/*.parquet")]
+    assert sum(pq.read_metadata(f).num_rows for f in files) == 15
+    assert all(pq.read_metadata(f).num_rows <= 1 for f in files)
