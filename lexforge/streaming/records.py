@@ -36,24 +36,30 @@ def read_clean_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BATCH_BYTES = 1 << 30
 
 
 def start_object_records(spark: SparkSession, root: str, out_dir: str, checkpoint: str, *,
-                         bucket: str = "corpus-raw", files_per_batch: int = 8,
+                         bucket: str = "corpus-raw", bytes_per_batch: int = BATCH_BYTES,
                          trigger: dict | None = None) -> StreamingQuery:
     """Parse JSON-lines objects as they land in ``bucket``: good records to
-    ``out_dir/records``, other lines to ``out_dir/quarantine``."""
+    ``out_dir/records``, other lines to ``out_dir/quarantine``.
+
+    A batch takes objects by size, not by number: most are small, and every batch
+    costs about a second whatever it holds."""
     prefix = bucket_uri(root, bucket)
     landed = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl")
-              .option("maxFilesPerTrigger", files_per_batch).load(prefix))
+              .option("maxBytesPerTrigger", bytes_per_batch).load(prefix))
     named = landed.select(object_name_of(F.col("_metadata.file_path"), prefix).alias("object_name"), "value")
     named = named.where(not_temporary(F.col("object_name")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both outputs come from one reading of the objects
         parsed = parse_record_lines(object_lines(batch))
         parsed.records.write.mode("overwrite").parquet(f"{out_dir}/records/batch_id={batch_id}")
         parsed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = named.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -112,6 +112,24 @@ def test_streamed_objects_equal_batch_ingest(spark, sf001, tmp_path):
     assert rows_of(quarantine) == rows_of(batch.quarantine)
 
 
+def test_small_objects_share_a_batch(spark, tmp_path):
+    from lexforge.sources import objects as O
+    from lexforge.streaming import records as SR
+
+    root, out = str(tmp_path / "store"), str(tmp_path / "out")
+    lines = [("corpus-raw", f"{i}.jsonl", bytearray(f'{{"rec_id": {i}, "text": "t"}}\n?'.encode())) for i in range(30)]
+    O.upload_objects(spark.createDataFrame(lines, "bucket string, object_name string, content binary"), root)
+    query = SR.start_object_records(spark, root, out, str(tmp_path / "whole"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [30]
+    records, quarantine = SR.read_object_records(spark, out)
+    assert sorted(r["rec_id"] for r in records.collect()) == list(range(30)) and quarantine.count() == 30
+    # A smaller size cuts the same objects into several batches.
+    SR.start_object_records(spark, root, f"{out}-cut", str(tmp_path / "cut"), bytes_per_batch=300).awaitTermination()
+    assert rows_of(SR.read_object_records(spark, f"{out}-cut")[0]) == rows_of(records)
+    assert len(list((tmp_path / "out-cut" / "records").glob("batch_id=*"))) > 1
+
+
 LOG = "req_id long, ts timestamp, received_at timestamp, client_id long, method string, path string, status int, latency_ms double"
 
 
