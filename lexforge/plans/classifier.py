@@ -1,7 +1,7 @@
 """A label classifier trained on the prepared data.
 
 Spark ML pipeline: tokens of the cleaned text (markers dropped), hashed term
-frequencies, IDF weights and a multinomial logistic regression.  It is fitted on
+frequencies, IDF weights and a multinomial logistic regression on those that vary.  It is fitted on
 train rows with a label only, saved beside the splits, and scored on val.
 """
 
@@ -11,7 +11,7 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +28,17 @@ def fit_classifier(train: DataFrame, *, num_features: int = 1 << 18, max_iter: i
     """Fit on rows with non-NULL text and label_id."""
     rows = _features(train.where(F.col("text").isNotNull() & F.col("label_id").isNotNull())
                      .withColumn("_label", F.col("label_id").cast("double")))
-    pipeline = Pipeline(stages=[
+    inputs = Pipeline(stages=[
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
-        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
-                           family="multinomial", maxIter=max_iter, regParam=reg_param),
-    ])
-    return pipeline.fit(rows)
+        IDF(inputCol="_tf", outputCol="_weighted", minDocFreq=1),
+        VarianceThresholdSelector(featuresCol="_weighted", outputCol="_features"),
+    ]).fit(rows)
+    # A feature that never varies has no weight, but would be sent and summed in every step.
+    varied = len(inputs.stages[-1].selectedFeatures) > 0
+    stages = inputs.stages if varied else inputs.stages[:-1]
+    regression = LogisticRegression(featuresCol="_features" if varied else "_weighted", labelCol="_label", predictionCol="_pred",
+                                    family="multinomial", maxIter=max_iter, regParam=reg_param)
+    return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(rows))])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

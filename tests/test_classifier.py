@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from lexforge.jobs import service_jobs
-from lexforge.plans.classifier import score_classes
+from lexforge.plans.classifier import fit_classifier, predict, score_classes
 from tests.conftest import same_rows
 
 
@@ -22,3 +24,14 @@ def test_learned_labels_hold_on_the_test_split(spark, data_root):
     scored = sum(r.support for r in rows)
     assert scored == sum(r.predicted for r in rows) >= 100
     assert sum(r.correct for r in rows) / scored >= max(r.support for r in rows) / scored + 0.3
+
+
+def test_only_words_that_vary_get_weights(spark):
+    rows = spark.createDataFrame([(1, "cat both", 0), (2, "dog both", 1), (3, "cat cat both", 0), (4, "dog both", 1)], "rec_id long, text string, label_id int")
+    model = fit_classifier(rows)
+    assert model.stages[-1].numFeatures == 2
+    unseen = rows.unionByName(spark.createDataFrame([(5, "cat bird", 0)], rows.schema))
+    assert all(r.label_id == r.predicted_id for r in predict(model, unseen).collect())
+    # Without any such word the most common label is left.
+    same = rows.withColumn("text", F.lit("both")).where("rec_id < 4")
+    assert [r.predicted_id for r in predict(fit_classifier(same), same).collect()] == [0, 0, 0]
