@@ -9,6 +9,9 @@ frequent if a shorter one in it isn't, so a window also ends where it would hold
 word, pair, or longer run.  Which runs are frequent is summed from hashes, size by size:
 each batch of texts sends out every run that is still open once, and gets back those that
 are frequent.  Hashes that collide keep something rare, and don't change any count.
+
+Many tasks hold the same windows.  Their counts are therefore summed in groups, and a
+window becomes a row only once it has its count over all texts.
 """
 
 from __future__ import annotations
@@ -186,27 +189,60 @@ def _longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _open_row(row, words, codes[:0], *_counted_runs(codes, MAX_WORDS, np.ones(len(codes), bool)))
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Closed windows as columns w1 to w5, padded with '' and summed over all batches of a task."""
-    names = ["lang", *_COLUMNS]
+_WINDOW = pa.schema([*[(c, pa.string()) for c in ["lang", *_COLUMNS]], ("n", pa.int64())])
+_WINDOW_SQL = ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long"
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns([*names, "n"])
 
-    held: list[pa.Table] = []
-    for batch in batches:
-        for i in range(len(batch)):
-            words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
-            codes = closed.to_numpy().reshape(len(times), -1) if len(times) else np.empty((0, 0), np.int32)
-            columns = [pc.take(words, pa.array(c - 1)) for c in codes.T]
-            columns += [pa.array([""] * len(times), pa.string())] * (MAX_WORDS - len(columns))
-            held.append(pa.table([pa.array([batch.column("lang")[i].as_py()] * len(times), pa.string()), *columns, times], [*names, "n"]))
-            if sum(map(len, held)) > HELD_WINDOWS:
-                held = [summed(held)]
-                if len(held[0]) > HELD_WINDOWS // 2:
-                    yield from held.pop().to_batches()
-    if held:
-        yield from summed(held).to_batches()
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    names = _WINDOW.names[:-1]
+    return pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([("n", "sum")]).rename_columns(_WINDOW.names)
+
+
+def _dealt(windows: pa.Table, ranges: int) -> pa.RecordBatch:
+    """One row for each group, with its windows as a list for each column."""
+    total = np.zeros(len(windows), np.uint64)
+    for name in _COLUMNS:
+        column = windows[name].combine_chunks().dictionary_encode()
+        total = total * _STEP + word_keys("", column.dictionary)[1:][column.indices.to_numpy()]
+    group = (mixed(total) % np.uint64(ranges)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    some, starts = np.unique(group[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(group)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, c.combine_chunks()) for c in windows.take(pa.array(order)).columns]
+    return pa.record_batch([pa.array(some, pa.int32()), *lists], names=["range", *_WINDOW.names])
+
+
+def _windows(ranges: int):
+    """Closed windows as columns w1 to w5, padded with '', summed over all batches of a task and dealt to groups."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            for i in range(len(batch)):
+                words, closed, times = (batch.column(c)[i].values for c in ("words", "closed", "times"))
+                codes = closed.to_numpy().reshape(len(times), -1) if len(times) else np.empty((0, 0), np.int32)
+                columns = [pc.take(words, pa.array(c - 1)) for c in codes.T]
+                columns += [pa.array([""] * len(times), pa.string())] * (MAX_WORDS - len(columns))
+                held.append(pa.table([pa.array([batch.column("lang")[i].as_py()] * len(times), pa.string()), *columns, times], _WINDOW.names))
+                if sum(map(len, held)) > HELD_WINDOWS:
+                    held = [_summed(held)]
+                    if len(held[0]) > HELD_WINDOWS // 2:
+                        yield _dealt(held.pop(), ranges)
+        if held:
+            yield _dealt(_summed(held), ranges)
+    return run
+
+
+def _window_sums(table: pa.Table) -> pa.Table:
+    """The windows of one group with their counts over all tasks."""
+    return _summed([pa.table([pc.list_flatten(table[c]) for c in _WINDOW.names], _WINDOW.names)])
+
+
+def window_counts(closed: DataFrame, ranges: int) -> DataFrame:
+    """One row ``lang, w1 to w5, n`` for each distinct window in ``closed`` (lang, batch, words, closed, times)."""
+    # Batches of one language lie together, so that a task sums the same phrases.
+    lists = ", ".join(f"{c} array<string>" for c in ["lang", *_COLUMNS])
+    return (closed.repartitionByRange("lang", "batch").mapInArrow(_windows(ranges), f"range int, {lists}, n array<long>")
+            .groupBy("range").applyInArrow(_window_sums, _WINDOW_SQL))
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
@@ -232,9 +268,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             batches = batches.mapInArrow(_longest, _OPEN_SQL)
         more = batches.select("batch", "lang", "words", "closed", "times")
         closed = more if closed is None else closed.unionByName(more)
-    # Batches of one language lie together, so that a task sums the same phrases.
-    windows = closed.repartitionByRange("lang", "batch").mapInArrow(_windows, ", ".join(f"{c} string" for c in ["lang", *_COLUMNS]) + ", n long")
-    counted = windows.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n")).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
+    counted = window_counts(closed, ranges).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     words = F.filter(F.array(*_COLUMNS), lambda w: w.isNotNull())
     return (counted.select("lang", words.alias("words"), "n")
             .where((F.size("words") > 0) & ~F.array_contains("words", "") & (F.col("n") >= min_count)).unionByName(totals))

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from lexforge.llm.collocations import collocations, phrase_counts
+from lexforge.llm.collocations import collocations, phrase_counts, window_counts
 from lexforge.session import shared_root
 from tests.llm.documents import CLASHING, odd_rows, table_rows
 
@@ -76,3 +76,11 @@ def test_batches_of_text_lie_in_files_of_their_own(spark):
     files = [f for folder in folders() - before for f in glob.glob(f"{folder}/*.parquet")]
     assert sum(pq.read_metadata(f).num_rows for f in files) == 15
     assert all(pq.read_metadata(f).num_rows <= 1 for f in files)
+
+
+@pytest.mark.parametrize("batches", [1, 40])
+def test_a_window_is_one_row_however_many_tasks_hold_it(spark, batches):
+    rows = [(i, lang, ["a", "b", "c"], [1, 2, 2, 3], [5, 7]) for i in range(batches) for lang in ("en", "de")]
+    closed = spark.createDataFrame(rows, "batch long, lang string, words array<string>, closed array<int>, times array<long>").repartition(8)
+    got = sorted(tuple(r) for r in window_counts(closed, 3).collect())
+    assert got == [(lang, first, second, "", "", "", n * batches) for lang in ("de", "en") for first, second, n in (("a", "b", 5), ("b", "c", 7))]
